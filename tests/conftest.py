@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -65,24 +68,24 @@ def duck_query(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    """Comparable plain value: NULL-likes -> None, decimals -> float, times -> ISO text."""
     if v is None:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "hour") or True else v
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
-    try:
-        import decimal
-
-        if isinstance(v, decimal.Decimal):
-            return float(v)
-    except Exception:
-        pass
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date, np.datetime64)):
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, np.bool_):
+        return bool(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, np.floating):
+        return float(v)
     return v
 
 

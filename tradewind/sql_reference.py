@@ -11,6 +11,55 @@ from importlib import resources
 # Job name -> (package holding the file, file name).
 REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "fill_gaps": ("tradewind.operators", "gap_filled_minute_bars.sql"),
+    "normalize_bars": ("tradewind.operators", "normalized_minute_bars.sql"),
+    "quality_gate": ("tradewind.operators", "gated_minute_bars.sql"),
+    "rejected_batches": ("tradewind.operators", "rejected_bar_batches.sql"),
+    "dedup_keep_last": ("tradewind.operators", "latest_minute_deliveries.sql"),
+    "session_grid": ("tradewind.operators", "session_grid_slots.sql"),
+    "align_to_grid": ("tradewind.operators", "grid_aligned_bars.sql"),
+    "resample_ohlcv": ("tradewind.operators", "thirty_minute_bars.sql"),
+    "resample_many": ("tradewind.operators", "multi_resolution_bars.sql"),
+    "price_load_job": ("tradewind.operators", "price_load_tables.sql"),
+    "load_summary": ("tradewind.operators", "price_load_summary.sql"),
+    "price_backfill_runs": ("tradewind.operators", "backfilled_minute_bars.sql"),
+    "bar_quality_report": ("tradewind.operators", "minute_bar_quality.sql"),
+    "derivative_price_load_job": ("tradewind.operators", "derivative_price_tables.sql"),
+    "daily_price_run": ("tradewind.operators", "daily_run_bars.sql"),
+    "latest_by_key": ("tradewind.operators", "current_corporate_actions.sql"),
+    "action_rates": ("tradewind.operators", "corporate_action_rates.sql"),
+    "adjustment_intervals": ("tradewind.operators", "adjustment_intervals.sql"),
+    "cumulative_factors": ("tradewind.operators", "cumulative_adjustment_factors.sql"),
+    "adjust_prices": ("tradewind.operators", "adjusted_daily_prices.sql"),
+    "adjusted_weekly_bars": ("tradewind.operators", "adjusted_weekly_bars.sql"),
+    "weekly_bars": ("tradewind.operators", "weekly_bars_from_daily.sql"),
+    "compact_table": ("tradewind.operators", "current_daily_bars.sql"),
+    "merge_bar_states": ("tradewind.operators", "merged_live_bars.sql"),
+    "unified_daily_bars": ("tradewind.operators", "unified_daily_series.sql"),
+    "delete_where": ("tradewind.operators", "daily_bars_after_delete.sql"),
+    "delete_slices": ("tradewind.operators", "daily_bars_after_slice_delete.sql"),
+    "replace_slices": ("tradewind.operators", "daily_bars_after_live_reload.sql"),
+    "expiry_calendar": ("tradewind.operators", "monthly_expiry_days.sql"),
+    "contract_calendar": ("tradewind.operators", "listed_contract_calendar.sql"),
+    "resolve_symbols": ("tradewind.operators", "resolved_symbols.sql"),
+    "normalize_events": ("tradewind.operators", "normalized_events.sql"),
+    "events_on_date": ("tradewind.operators", "events_of_one_day.sql"),
+    "event_load_job": ("tradewind.operators", "loaded_event_table.sql"),
+    "event_digest": ("tradewind.operators", "daily_event_messages.sql"),
+    "normalize_ad_rows": ("tradewind.operators", "normalized_ad_rows.sql"),
+    "select_campaigns": ("tradewind.operators", "selected_campaign_ids.sql"),
+    "filter_by_campaigns": ("tradewind.operators", "selected_campaign_rows.sql"),
+    "ranked_pages": ("tradewind.operators", "ranked_report_pages.sql"),
+    "spend_cutoff": ("tradewind.operators", "spend_cutoff_rows.sql"),
+    "spend_coverage_report": ("tradewind.operators", "daily_spend_coverage.sql"),
+    "ad_report_totals": ("tradewind.operators", "daily_report_totals.sql"),
+    "ad_report": ("tradewind.operators", "campaign_day_report.sql"),
+    "ad_spend_job": ("tradewind.operators", "daily_ad_spend_report.sql"),
+    "enrich_conversions": ("tradewind.operators", "enriched_conversions.sql"),
+    "conversion_load_job": ("tradewind.operators", "conversion_table.sql"),
+    "conversion_replay": ("tradewind.operators", "replayed_conversions.sql"),
+    "key_audit": ("tradewind.operators", "order_key_audit.sql"),
+    "payout_summary": ("tradewind.operators", "monthly_payout_summary.sql"),
+    "map_columns": ("tradewind.operators", "mapped_payout_columns.sql"),
 }
 
 
