@@ -60,6 +60,12 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "key_audit": ("tradewind.operators", "order_key_audit.sql"),
     "payout_summary": ("tradewind.operators", "monthly_payout_summary.sql"),
     "map_columns": ("tradewind.operators", "mapped_payout_columns.sql"),
+    "decode_bar_arrays": ("tradewind.sources", "array_history_bars.sql"),
+    "decode_bar_records": ("tradewind.sources", "record_history_bars.sql"),
+    "decode_events": ("tradewind.sources", "decoded_vendor_events.sql"),
+    "fetch_manifest": ("tradewind.sources", "vendor_fetch_manifest.sql"),
+    "run_manifest_summary": ("tradewind.sources", "fetch_day_summary.sql"),
+    "payload_price_load_job": ("tradewind.sources", "normalized_payload_bars.sql"),
 }
 
 
