@@ -66,6 +66,13 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "fetch_manifest": ("tradewind.sources", "vendor_fetch_manifest.sql"),
     "run_manifest_summary": ("tradewind.sources", "fetch_day_summary.sql"),
     "payload_price_load_job": ("tradewind.sources", "normalized_payload_bars.sql"),
+    "write_staged": ("tradewind.sources", "staged_batch_manifest.sql"),
+    "load_windows": ("tradewind.sources", "daily_load_windows.sql"),
+    "incremental_scan": ("tradewind.sources", "incremental_reads.sql"),
+    "export_csv": ("tradewind.sinks", "exported_events.sql"),
+    "append_rows": ("tradewind.sinks", "appended_events.sql"),
+    "copy_table": ("tradewind.sinks", "copied_actions.sql"),
+    "write_bar_table": ("tradewind.sinks", "stored_minute_bars.sql"),
 }
 
 
