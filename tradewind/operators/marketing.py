@@ -8,10 +8,11 @@ into pages and finding the first page that ends the reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import leading_numeric_token
+from tradewind.operators.ranking import ordered_positions
 
 MONEY = "decimal(18,4)"
 DIMENSIONS = ("campaign", "campaign_id", "zone", "geo")
@@ -102,48 +103,50 @@ def _rank_order() -> list[Column]:
 def ranked_pages(selected_rows: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Rank each day's rows by spend (ties by the dimensions) and cut them into pages.
 
-    Adds ``rank`` (from 1) and ``page`` (from 1).  Vendor ids break the last ties,
-    so the order is deterministic.
+    Adds ``rank`` and ``page`` (both from 1), ``day_rows``, ``day_total`` and
+    ``cum_money`` (exact decimal spend of the day and through this row).
+    Vendor ids break the last ties, so the order is deterministic.  Ranking
+    slices each day by spend quantiles, so a day holding most of the report
+    is still ranked by many tasks.
     """
-    w = Window.partitionBy("date").orderBy(*_rank_order())
-    rank = F.row_number().over(w)
-    return selected_rows.withColumn("rank", rank.cast("bigint")).withColumn(
-        "page", (F.floor((F.col("rank") - 1) / page_size) + 1).cast("bigint")
+    staged = selected_rows.withColumn("_money", F.col("money").cast(MONEY))
+    ranked = ordered_positions(
+        staged, ["date"], _rank_order(), "money", lead_descending=True, running=["_money"], position_col="rank"
+    )
+    return (
+        ranked.withColumn("page", (F.floor((F.col("rank") - 1) / page_size) + 1).cast("bigint"))
+        .withColumnRenamed("group_rows", "day_rows")
+        .withColumnRenamed("group__money", "day_total")
+        .withColumnRenamed("running__money", "cum_money")
+        .drop("_money")
     )
 
 
 def with_cutoff(ranked: DataFrame, coverage: float = DEFAULT_COVERAGE, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Mark the pages a spend-ordered reading keeps: ``kept`` plus ``day_total`` and ``cum_money``.
+    """Mark the pages a spend-ordered reading keeps (``kept``).
 
     Reading keeps each page, then stops when (a) the day's total is positive and
     the running spend through the page reaches ``coverage`` of it, (b) the
     page's first row has no positive spend, or (c) it was the last page.  Sums
-    are exact decimals.  All windows share the ``date`` partitioning of the rank.
+    are exact decimals.  The stop page is a per-day minimum (a mergeable
+    aggregate) joined back by day.
     """
-    day = Window.partitionBy("date")
-    upto = Window.partitionBy("date").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    money = F.col("money").cast(MONEY)
-    staged = (
-        ranked.withColumn("_money", money)
-        .withColumn("day_total", F.sum("_money").over(day))
-        .withColumn("cum_money", F.sum("_money").over(upto))
-        .withColumn("_rows", F.count(F.lit(1)).over(day))
-    )
     threshold = F.col("day_total") * F.lit(coverage).cast("decimal(10,6)")
-    page_end = (F.col("rank") % page_size == 0) | (F.col("rank") == F.col("_rows"))
-    page_start = (F.col("rank") - 1) % page_size == 0
+    rank = F.col("rank")
+    page_end = (rank % page_size == 0) | (rank == F.col("day_rows"))
+    page_start = (rank - 1) % page_size == 0
     stops = (
         (page_end & (F.col("day_total") > 0) & (F.col("cum_money") >= threshold))
-        | (page_start & (F.col("_money") <= 0))
-        | (F.col("rank") == F.col("_rows"))
+        | (page_start & (F.col("money").cast(MONEY) <= 0))
+        | (rank == F.col("day_rows"))
     )
-    stop_page = F.min(F.when(stops, F.col("page"))).over(day)
-    return staged.withColumn("kept", F.col("page") <= stop_page).drop("_money", "_rows")
+    stop_pages = ranked.groupBy("date").agg(F.min(F.when(stops, F.col("page"))).alias("_stop_page"))
+    return ranked.join(stop_pages, "date").withColumn("kept", F.col("page") <= F.col("_stop_page")).drop("_stop_page")
 
 
 def spend_cutoff(ranked: DataFrame, coverage: float = DEFAULT_COVERAGE, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Rows of the kept pages only."""
-    return with_cutoff(ranked, coverage, page_size).where("kept").drop("kept", "day_total", "cum_money")
+    return with_cutoff(ranked, coverage, page_size).where("kept").drop("kept")
 
 
 def report_totals(selected_rows: DataFrame) -> DataFrame:

@@ -221,3 +221,18 @@ class PagedReportSource(DataSource):
 
 def register_paged_source(spark) -> None:
     spark.dataSource.register(PagedReportSource)
+
+
+def archive_transport(day: str, page: int, page_size: int, options: dict) -> str | None:
+    """Transport that replays archived pages stored as ``<archive>/<day>/<page>.json``.
+
+    Returns ``None`` (no more pages) when the file does not exist.  The archive
+    must be a folder every executor can read.
+    """
+    import os
+
+    path = os.path.join(options["archive"], day, f"{page}.json")
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as fh:
+        return fh.read()
