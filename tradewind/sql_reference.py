@@ -73,6 +73,11 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "append_rows": ("tradewind.sinks", "appended_events.sql"),
     "copy_table": ("tradewind.sinks", "copied_actions.sql"),
     "write_bar_table": ("tradewind.sinks", "stored_minute_bars.sql"),
+    "stream_live_bars": ("tradewind.streaming", "live_daily_bars.sql"),
+    "stream_state_merge": ("tradewind.operators", "merged_live_bars.sql"),
+    "stream_upsert": ("tradewind.operators", "replayed_conversions.sql"),
+    "stream_event_load": ("tradewind.operators", "loaded_event_table.sql"),
+    "stream_ad_totals": ("tradewind.operators", "daily_report_totals.sql"),
 }
 
 
