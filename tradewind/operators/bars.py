@@ -422,38 +422,33 @@ def resolution_widths(labels: Iterable[str], base_minutes: int = 1) -> list[tupl
 def resample_many(filled: DataFrame, labels: Iterable[str], base_minutes: int = 1) -> DataFrame:
     """Fan one filled series out to several resolutions in one pass.
 
-    Output ``(resolution, symbol, time, open..volume)``.  Widths up to the base
-    pass through unchanged; the others are bucketed from one exploded copy and
-    aggregated together, grouped with the local date so that ``(symbol, date)``
-    partitioning is reused.
+    Output ``(resolution, symbol, time, open..volume)``.  Every width, the base
+    one included, is bucketed from one exploded copy and aggregated together,
+    grouped with the local date, so the ``(symbol, date)`` partitioning of the
+    filled series is reused and nothing is shuffled or computed twice.  The
+    input has one row per ``(symbol, time)`` (as gap filling gives), so a
+    base-width bucket holds exactly that row and passes it through unchanged,
+    NULL prices included; coarser buckets without any price are dropped.
     """
     widths = resolution_widths(labels, base_minutes)
-    src = filled if "date" in filled.columns else filled.withColumn("date", F.to_date("time"))
-    parts = []
-    for label, width in widths:
-        if width <= base_minutes:
-            parts.append(src.select(F.lit(label).alias("resolution"), *BAR_COLS))
-    coarse = [(label, width) for label, width in widths if width > base_minutes]
-    if coarse:
-        spec = F.array(*[F.struct(F.lit(lbl).alias("label"), F.lit(w).alias("width")) for lbl, w in coarse])
-        exploded = src.withColumn("_res", F.explode(spec)).withColumn(
-            "_bucket",
-            F.when(F.col("_res.width") >= 1440, day_start(F.col("time"))).otherwise(
-                minute_bucket(F.col("time"), F.col("_res.width"))
-            ),
-        )
-        parts.append(
-            exploded.groupBy(F.col("_res.label").alias("resolution"), "symbol", "date", "_bucket")
-            .agg(*ohlcv_aggs("time"))
-            .where(_has_price())
-            .select("resolution", "symbol", F.col("_bucket").alias("time"), "open", "high", "low", "close", "volume")
-        )
-    if not parts:
+    if not widths:
         raise ValueError("no usable resolution among the requested labels")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    src = filled if "date" in filled.columns else filled.withColumn("date", F.to_date("time"))
+    spec = F.array(*[F.struct(F.lit(lbl).alias("label"), F.lit(w).alias("width")) for lbl, w in widths])
+    width = F.col("_res.width")
+    bucket = (
+        F.when(width <= base_minutes, F.col("time"))
+        .when(width >= 1440, day_start(F.col("time")))
+        .otherwise(minute_bucket(F.col("time"), width))
+    )
+    return (
+        src.withColumn("_res", F.explode(spec))
+        .withColumn("_bucket", bucket)
+        .groupBy(F.col("_res.label").alias("resolution"), "symbol", "date", "_bucket", F.col("_res.width").alias("_width"))
+        .agg(*ohlcv_aggs("time"))
+        .where((F.col("_width") <= base_minutes) | _has_price())
+        .select("resolution", "symbol", F.col("_bucket").alias("time"), "open", "high", "low", "close", "volume")
+    )
 
 
 def weekly_bars(daily: DataFrame) -> DataFrame:
