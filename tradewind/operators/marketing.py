@@ -49,10 +49,12 @@ def normalize_ad_rows(rows: DataFrame) -> DataFrame:
 def unique_report_rows(rows: DataFrame) -> DataFrame:
     """One row per vendor id (re-read copies are identical), with parsed date and campaign id.
 
-    Rows whose day does not parse are excluded.
+    Rows whose day does not parse are excluded.  Copies are whole-row equal,
+    so a plain ``distinct`` removes them: a hash aggregate on all columns,
+    which every later branch shares (its exchange is reused).
     """
     return (
-        rows.dropDuplicates(["id"])
+        rows.distinct()
         .withColumn("date", parse_report_day("day"))
         .withColumn("campaign_id", leading_numeric_token("campaign"))
         .where(F.col("date").isNotNull())
