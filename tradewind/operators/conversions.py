@@ -75,15 +75,17 @@ def key_audit(records: DataFrame) -> DataFrame:
     ).withColumn("repeated", F.col("records") - F.col("distinct_ids"))
 
 
-def key_audit_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per network and order day: exact record count and a HyperLogLog estimate of distinct ids.
+def key_audit_approx(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per network and order day: exact record count and a sketch estimate of distinct ids.
 
-    Mergeable sketches, so no task ever holds a group's ids; ``rsd`` 0.01 keeps
-    the estimate well inside 5 %.
+    Uses mergeable HyperLogLog sketches (Apache DataSketches), so no task ever
+    holds a group's ids.  Small groups are counted almost exactly (the sketch
+    keeps a list of hashes until it fills), and with ``lg_config_k`` 14 the
+    relative standard error for large groups is about 0.8 %, well inside 5 %.
     """
     return records.groupBy("network", F.to_date("order_time").alias("order_day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("adv_order_id", rsd).cast("bigint").alias("approx_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("adv_order_id", lg_config_k)).cast("bigint").alias("approx_ids"),
     )
 
 

@@ -117,14 +117,16 @@ def insert_if_absent(target: DataFrame, source_keys: DataFrame, keys: Sequence[s
 def refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source unchanged, but failing at run time if any key occurs twice.
 
-    The check is part of the plan, so a write fed by it fails before it commits
-    anything, without a separate counting job.  Its shuffle on the keys is the
-    one the following join needs.
+    The check is folded into the first key column, which every later join
+    reads, so the optimizer cannot prune it away and a write fed by it fails
+    before it commits anything, without a separate counting job.  Its shuffle
+    on the keys is the one the following join needs.
     """
+    first = keys[0]
+    key_type = source.schema[first].dataType
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return source.withColumn(
-        "_n_key", F.when(n > 1, F.raise_error(F.lit("merge source repeats a key"))).otherwise(n)
-    ).drop("_n_key")
+    checked = F.when(n > 1, F.raise_error(F.lit("merge source repeats a key")).cast(key_type)).otherwise(F.col(first))
+    return source.withColumn(first, checked)
 
 
 def merge(
