@@ -216,9 +216,9 @@ def _listed_bars(
     staged = bars.where(F.col("timestamp").isNotNull()).withColumn("time", t).withColumn("date", F.to_date(t))
     if exchange is not None:
         return staged.withColumn("exchange", F.lit(exchange))
-    # Listings hold one row per symbol; de-duplicating keeps a dirty copy from
-    # multiplying bars.  The join is small-side: adaptive execution broadcasts it.
-    ex = listings.select("symbol", "exchange").dropDuplicates(["symbol"])
+    # Listings hold one row per symbol (a listing table's key), so the join never
+    # multiplies bars.  It is small-side: adaptive execution broadcasts it.
+    ex = listings.select("symbol", "exchange")
     return staged.join(ex, "symbol", "inner")
 
 

@@ -69,6 +69,11 @@ def run_resample_many(
     return bars.resample_many(filled, labels)
 
 
+def run_off_grid_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-delivered minute bars outside the trading sessions: what gap filling drops."""
+    return bars.off_grid_rows(_minute_bars(spark, root), _listings(spark, root))
+
+
 def run_bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return bars.bar_quality_report(_minute_bars(spark, root), _listings(spark, root))
 

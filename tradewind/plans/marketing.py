@@ -73,6 +73,11 @@ def run_conversion_load_job(spark: SparkSession, root: str) -> DataFrame:
     return conversions.conversion_table(_payouts(spark, root))
 
 
+def run_conversion_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion records whose order id is not an integer, with the reason."""
+    return conversions.conversion_rejects(_payouts(spark, root)).select("fetch_seq", "network", "adv_order_id", "reason")
+
+
 def run_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return conversions.key_audit(_payouts(spark, root))
 

@@ -11,6 +11,9 @@ from importlib import resources
 # Job name -> (package holding the file, file name).
 REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "fill_gaps": ("tradewind.operators", "gap_filled_minute_bars.sql"),
+    "off_grid_bars": ("tradewind.operators", "off_session_bars.sql"),
+    "conversion_rejects": ("tradewind.operators", "rejected_conversion_records.sql"),
+    "payload_quarantine": ("tradewind.sources", "unusable_history_responses.sql"),
     "normalize_bars": ("tradewind.operators", "normalized_minute_bars.sql"),
     "quality_gate": ("tradewind.operators", "gated_minute_bars.sql"),
     "rejected_batches": ("tradewind.operators", "rejected_bar_batches.sql"),
