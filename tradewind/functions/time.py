@@ -59,3 +59,30 @@ def minute_bucket(wall: Column | str, minutes: Column | int) -> Column:
     n = F.lit(minutes) if isinstance(minutes, int) else minutes
     minute_of_day = F.hour(w) * 60 + F.minute(w)
     return F.timestamp_add("MINUTE", minute_of_day - F.pmod(minute_of_day, n), day_start(w))
+
+
+def local_day_bounds(day, offset_seconds: int = EXCHANGE_UTC_OFFSET) -> tuple[int, int]:
+    """UTC epoch seconds ``[start, end)`` of one exchange-local calendar day."""
+    import datetime as _dt
+
+    start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
+    first = int(start.timestamp()) - offset_seconds
+    return first, first + 86_400
+
+
+def epoch_on_local_days(epoch: Column | str, first_day, last_day=None, offset_seconds: int = EXCHANGE_UTC_OFFSET) -> Column:
+    """Epoch column falls on the local days ``first_day..last_day``: a plain range the scan can push down."""
+    lo, _ = local_day_bounds(first_day, offset_seconds)
+    _, hi = local_day_bounds(last_day or first_day, offset_seconds)
+    c = _col(epoch)
+    return (c >= F.lit(lo)) & (c < F.lit(hi))
+
+
+def wall_from_day(wall: Column | str, day) -> Column:
+    """Wall-clock column is on or after 00:00 of ``day`` (pushable, unlike ``to_date(col) >= day``)."""
+    return _col(wall) >= F.lit(str(day) + " 00:00:00").cast("timestamp_ntz")
+
+
+def wall_before_day(wall: Column | str, day) -> Column:
+    """Wall-clock column is before 00:00 of ``day``."""
+    return _col(wall) < F.lit(str(day) + " 00:00:00").cast("timestamp_ntz")

@@ -507,13 +507,22 @@ def bar_quality_report(
     the grid test is an expression, so no grid is materialized.
     """
     listed = clean_prices(_listed_bars(bars, listings, offset_seconds))
-    values = F.struct(*PRICE_COLS, "volume")
+    value_cols = PRICE_COLS + ("volume",)
+    # Two deliveries of a minute differ iff some column has two values, or a value and a NULL.
+    # Per-column min/max and non-null counts find that with fixed-width (hash) aggregation buffers.
+    per_col = []
+    for c in value_cols:
+        per_col += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
     per_time = listed.groupBy("symbol", "date", "timestamp", "time", "exchange").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
+        *per_col,
         F.max_by(F.col("close").isNull(), "seq").alias("_null_close"),
     )
+    revised = None
+    for c in value_cols:
+        differs = (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("n")))
+        revised = differs if revised is None else (revised | differs)
+    per_time = per_time.withColumn("_revised", F.coalesce(revised, F.lit(False)))
     grid_flag = on_grid(F.col("exchange"), F.col("time"), sessions)
     return (
         per_time.withColumn("_on", grid_flag)
@@ -521,7 +530,7 @@ def bar_quality_report(
         .agg(
             F.sum("n").alias("raw_rows"),
             F.count(F.lit(1)).alias("_keys"),
-            F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("revised_keys"),
+            F.count_if(F.col("_revised")).alias("revised_keys"),
             F.count_if(~F.col("_on")).alias("off_grid"),
             F.count_if(F.col("_on")).alias("_on_keys"),
             F.count_if(F.col("_null_close")).alias("null_close"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time
+from tradewind.functions.time import epoch_on_local_days, wall_before_day, wall_from_day
 from tradewind.operators import adjust, bars, contracts
 from tradewind.plans.inputs import read_table
 
@@ -188,7 +189,7 @@ def daily_price_run(
         symbols.select("symbol").distinct(), "symbol", "left_semi"
     )
     accepted = bars.quality_gate(run_input, ["symbol"])
-    in_window = accepted.where(F.to_date(local_time("timestamp", offset_seconds)).isin(window))
+    in_window = accepted.where(epoch_on_local_days("timestamp", min(window), max(window), offset_seconds))
     filled = bars.filled_minutes(in_window, listings)
     return bars.resample_many(filled, resolutions)
 
@@ -283,7 +284,9 @@ def replace_live_window(
     from tradewind.operators.tables import replace_slices
 
     target = bars.current_daily_bars(daily_bars).select(*bars.BAR_COLS)
-    fresh = bars.merge_bar_states(states.where(F.to_date("time").isin(list(window))))
+    fresh = bars.merge_bar_states(
+        states.where(wall_from_day("time", min(window)) & wall_before_day("time", max(window) + dt.timedelta(days=1)))
+    ).where(F.to_date("time").isin(list(window)))
     return replace_slices(target, fresh, window)
 
 

@@ -98,8 +98,8 @@ def incremental_scan(records: DataFrame, run_date: dt.date, first_run: bool, dat
     The data date is the day before the run; the date filter reaches the scan.
     """
     data_date = run_date - dt.timedelta(days=1)
-    day = F.to_date(F.col(date_col))
-    cond = day <= F.lit(data_date) if first_run else day == F.lit(data_date)
+    end = F.col(date_col) < F.lit(f"{run_date} 00:00:00").cast("timestamp_ntz")
+    cond = end if first_run else end & (F.col(date_col) >= F.lit(f"{data_date} 00:00:00").cast("timestamp_ntz"))
     return records.where(cond)
 
 
