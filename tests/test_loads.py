@@ -101,3 +101,51 @@ def test_conversion_load_advances_state_after_writing(spark, data_root, scratch_
     stored = spark.read.parquet(table)
     assert stored.count() == current_conversion_rows(both).count()
     assert stored.where(F.col("id").isNull()).count() == 0
+
+
+def test_merge_into_leaves_the_table_unchanged_on_repeated_keys(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "target")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string").write.parquet(path)
+    bad = spark.createDataFrame([(2, "x"), (2, "y")], "id int, v string")
+    try:
+        loads.merge_into(spark, path, bad, ["id"])
+        raised = False
+    except Exception as exc:
+        raised = "repeats a key" in str(exc)
+    assert raised
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (2, "b")]
+    loads.merge_into(spark, path, spark.createDataFrame([(2, "x"), (3, "z")], "id int, v string"), ["id"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (2, "x"), (3, "z")]
+
+
+def test_ad_report_append_and_derivative_load(spark, data_root, scratch_dir):
+    root = str(data_root / "sf0.01")
+    ads = spark.read.parquet(f"{root}/ad_stats.parquet")
+    path = os.path.join(scratch_dir, "report")
+    sent = loads.append_ad_report(ads, path)
+    assert sent == spark.read.parquet(path).count() > 0
+    mb, li = _tables(spark, root)
+    out = os.path.join(scratch_dir, "futures")
+    loads.load_derivative_price_tables(spark, mb, li, out)
+    cols = ["resolution", "symbol", "time", "open", "high", "low", "close", "volume"]
+    got = spark.read.schema(loads.PRICE_SCHEMA).option("basePath", out).parquet(out).select(*cols).toPandas()
+    assert_frames_match(got, mk.run_derivative_price_load_job(spark, root).toPandas())
+
+
+def test_bar_table_files_are_sorted_by_symbol_and_time(spark, data_root, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from tradewind.sinks.files import write_bar_table
+
+    root = str(data_root / "sf0.01")
+    mb, li = _tables(spark, root)
+    path = os.path.join(scratch_dir, "bars")
+    write_bar_table(bars.fill_gaps(mb, li).withColumn("part_day", F.date_format("time", "yyyyMMdd")), path)
+    days = [d for d in os.listdir(path) if d.startswith("part_day=")]
+    assert days
+    for d in days:
+        for f in os.listdir(os.path.join(path, d)):
+            if f.endswith(".parquet"):
+                t = pq.read_table(os.path.join(path, d, f)).select(["symbol", "time"]).to_pylist()
+                keys = [(r["symbol"], r["time"]) for r in t]
+                assert keys == sorted(keys)

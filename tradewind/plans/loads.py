@@ -319,3 +319,47 @@ def load_conversions(
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(quarantine_path)
     state.mark_loaded(source, run_date)
     return batch
+
+
+def load_derivative_price_tables(
+    spark: SparkSession,
+    minute_bars: DataFrame,
+    listings: DataFrame,
+    tables_root: str,
+    resolutions: Sequence[str] = PRICE_RESOLUTIONS,
+) -> DataFrame:
+    """Futures price load: aliases resolved per run date, then the contract-dates replaced.
+
+    Returns the rows written per table.
+    """
+    from tradewind.plans.market import derivative_price_tables
+
+    new = derivative_price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
+    slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
+    _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    return new.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("contracts"))
+
+
+def append_ad_report(ads: DataFrame, report_path: str, keyword: str = "kestrel", page_size: int = 100,
+                     coverage: float = 0.99) -> int:
+    """Append the day's kept report rows and Total rows to the report table; returns rows sent.
+
+    Days without selected campaigns contribute nothing.
+    """
+    from tradewind.operators.marketing import ad_spend_report
+    from tradewind.sinks.files import append_rows
+
+    return append_rows(ad_spend_report(ads, keyword, page_size, coverage), report_path)
+
+
+def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> None:
+    """Merge ``source`` into the Parquet table at ``path``: matched keys update, others insert.
+
+    A source that repeats a key fails while the new content is being
+    checkpointed, before the table is touched, so the table stays as it was.
+    """
+    from tradewind.operators.tables import merge
+
+    current = spark.read.parquet(path)
+    merged = merge(current, source, keys).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
