@@ -298,3 +298,24 @@ def test_event_load_rejects_symbols_with_missing_times(spark):
     rows = [(1, "AAA", 100, None, "a"), (2, "AAA", 100, None, "b"), (3, "BBB", None, None, "c"), (4, "BBB", 5, None, "d")]
     out = events.event_load(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
     assert [(r.symbol, r.event) for r in out] == [("AAA", "b")]
+
+
+def test_record_mapping_tells_absent_from_null(spark):
+    df = spark.createDataFrame([({"a": None, "b": "2"},), ({"b": "3", "x": "1"},)], "r map<string,string>")
+    mapping = {"b": "b", "x": "x", "ab": ["a", "b"], "src_a": {"source": "a", "default": "9"},
+               "src_x": {"source": "x", "default": "9"}, "const": {"default": "k"}, "lit": 7}
+    rows = [r.asDict() for r in K.map_record_columns(df, "r", mapping).collect()]
+    assert rows[0] == {"b": "2", "x": None, "ab": "2", "src_a": None, "src_x": "9", "const": "k", "lit": 7}
+    assert rows[1] == {"b": "3", "x": "1", "ab": "3", "src_a": "9", "src_x": "1", "const": "k", "lit": 7}
+
+
+def test_weekly_buckets_from_an_origin(spark):
+    from tradewind.operators import bars
+
+    days = [dt.datetime(2025, 3, d) for d in (5, 6, 11, 12)]  # Wed, Thu, Tue, Wed
+    rows = [("AAA", d, 1.0, 1.0, 1.0, 1.0, 1.0) for d in days]
+    daily = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume double")
+    got = sorted((r.time, r.volume) for r in bars.weekly_bars(daily, origin=dt.date(2025, 3, 5)).collect())
+    assert got == [(dt.datetime(2025, 3, 5), 3.0), (dt.datetime(2025, 3, 12), 1.0)]
+    monday = sorted((r.time, r.volume) for r in bars.weekly_bars(daily).collect())
+    assert monday == [(dt.datetime(2025, 3, 3), 2.0), (dt.datetime(2025, 3, 10), 2.0)]

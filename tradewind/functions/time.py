@@ -34,6 +34,11 @@ def epoch_seconds(wall: Column | str, offset_seconds: int = EXCHANGE_UTC_OFFSET)
     return F.timestamp_diff("SECOND", _epoch_ntz(), _col(wall)) - F.lit(offset_seconds)
 
 
+def wall_epoch(wall: Column | str) -> Column:
+    """Seconds of a wall-clock time read as if it were UTC (not a true epoch; for systems keyed that way)."""
+    return F.timestamp_diff("SECOND", _epoch_ntz(), _col(wall))
+
+
 def day_start(wall: Column | str) -> Column:
     """00:00 of the wall-clock day, as ``TIMESTAMP_NTZ``."""
     return F.to_date(_col(wall)).cast("timestamp_ntz")

@@ -354,13 +354,18 @@ def fill_gaps(
     listings: DataFrame,
     sessions: Mapping[str, Sequence[tuple[str, str]]] = SESSIONS,
     offset_seconds: int = EXCHANGE_UTC_OFFSET,
+    fill: bool = True,
 ) -> DataFrame:
     """Gap-filled one-minute bars on exchange sessions, one row per grid slot.
 
     Latest delivery per minute wins, off-grid rows are dropped before filling,
     the close carries forward within the day and NULL open/high/low take it;
     NULL volume becomes 0.  Slots before the day's first close keep NULL prices.
+    With ``fill=False`` the aligned slots are returned as delivered (missing
+    minutes NULL).
     """
+    if not fill:
+        return align_to_grid(bars, listings, sessions, offset_seconds).select(*BAR_COLS)
     return filled_minutes(bars, listings, sessions, offset_seconds).select(*BAR_COLS)
 
 
@@ -451,10 +456,21 @@ def resample_many(filled: DataFrame, labels: Iterable[str], base_minutes: int =
     )
 
 
-def weekly_bars(daily: DataFrame) -> DataFrame:
-    """Weekly bars (weeks start Monday 00:00) from daily bars ``(symbol, time, open..volume)``."""
+def weekly_bars(daily: DataFrame, origin=None) -> DataFrame:
+    """Weekly bars from daily bars ``(symbol, time, open..volume)``.
+
+    Weeks start Monday 00:00 by default; with ``origin`` (a date) they are
+    seven-day buckets counted from that date instead, e.g. from a batch's
+    first day.
+    """
+    if origin is None:
+        week = week_start(F.col("time"))
+    else:
+        d = F.to_date("time")
+        start = F.lit(origin).cast("date")
+        week = F.date_add(start, F.floor(F.datediff(d, start) / 7).cast("int") * 7).cast("timestamp_ntz")
     return (
-        daily.withColumn("_week", week_start(F.col("time")))
+        daily.withColumn("_week", week)
         .groupBy("symbol", "_week")
         .agg(*ohlcv_aggs("time"))
         .where(_has_price())

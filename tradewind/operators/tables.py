@@ -65,6 +65,44 @@ def map_columns(
     return df.select(*cols)
 
 
+def _record_spec_column(spec: Any, record: Column) -> Column:
+    """Like :func:`_spec_column`, over a ``MAP<STRING, ...>`` record where keys may be absent."""
+    if isinstance(spec, str):
+        return F.try_element_at(record, F.lit(spec))
+    if isinstance(spec, (list, tuple)):
+        names = [s for s in spec if isinstance(s, str)]
+        if not names:
+            return F.lit(None)
+        vals = [F.try_element_at(record, F.lit(n)) for n in names]
+        return vals[0] if len(vals) == 1 else F.coalesce(*vals)
+    if isinstance(spec, Mapping) and ("source" in spec or "default" in spec):
+        source = spec.get("source")
+        default = F.lit(spec.get("default"))
+        if not isinstance(source, str):
+            return default
+        return F.when(F.map_contains_key(record, F.lit(source)), F.try_element_at(record, F.lit(source))).otherwise(
+            default.cast("string")
+        )
+    return F.lit(spec)
+
+
+def map_record_columns(
+    df: DataFrame, record_col: str, mapping: Mapping[str, Any], keys: Iterable[str] | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Column mapping over raw records held as a map column (e.g. decoded JSON records).
+
+    A map can tell an absent key from a NULL value, so ``{source, default}``
+    uses the default only when the key is missing, exactly as on the source
+    records.
+    """
+    targets = list(mapping) if keys is None else [k for k in keys if k in mapping]
+    if not targets:
+        raise ValueError("column mapping leaves no column to write")
+    rec = F.col(record_col)
+    return df.select(*[F.col(c) for c in carry], *[_record_spec_column(mapping[t], rec).alias(t) for t in targets])
+
+
 # ---------------------------------------------------------------------------
 # Keyed writes
 # ---------------------------------------------------------------------------
