@@ -237,14 +237,15 @@ def replay_conversion_pages(
     n_pages = paged.agg(F.max("page")).first()[0] or 0
     state = ReplayState(spark, state_path)
     done = state.last() or 0
-    sink = KeyedTableSink(table_path, ["id"], order_col="fetch_seq")
+    sink = KeyedTableSink(table_path, ["id"], order_col="fetch_seq", partition_col="order_month")
     commits = 0
     page = done + 1
     while page <= n_pages and (max_commits is None or commits < max_commits):
         last_page = min(page + pages_per_commit - 1, n_pages)
         batch = paged.where(F.col("page").between(page, last_page))
         rows = conversions.current_conversions(batch).select(
-            "id", "network", "status", "sale_amount", conversions.first_payout().alias("payout"), "updated_at", "fetch_seq"
+            "id", "network", "status", "sale_amount", conversions.first_payout().alias("payout"), "updated_at", "fetch_seq",
+            F.date_format("order_time", "yyyyMM").alias("order_month"),
         )
         sink.merge(rows)
         state.commit(last_page)
@@ -313,8 +314,9 @@ def load_conversions(
         "updated_at",
         "fetch_seq",
         F.lit(load_time).alias("updated_date"),
+        F.date_format("order_time", "yyyyMM").alias("order_month"),
     )
-    KeyedTableSink(table_path, ["id"], order_col="fetch_seq").merge(rows)
+    KeyedTableSink(table_path, ["id"], order_col="fetch_seq", partition_col="order_month").merge(rows)
     bad = conversions.conversion_rejects(batch).withColumn("run_date", F.lit(run_date))
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(quarantine_path)
     state.mark_loaded(source, run_date)

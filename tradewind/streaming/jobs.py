@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState
@@ -90,8 +90,12 @@ def live_daily_bars(minute_stream: DataFrame, offset_seconds: int = EXCHANGE_UTC
     )
 
 
+def _day_partition() -> Column:
+    return F.date_format("time", "yyyyMMdd")
+
+
 def stream_live_bars(minute_stream: DataFrame, checkpoint: str, target: str, available_now: bool = True) -> StreamingQuery:
-    sink = KeyedTableSink(target, ["symbol", "time"])
+    sink = KeyedTableSink(target, ["symbol", "time"], partition_col="part_day", partition_expr=_day_partition())
     writer = live_daily_bars(minute_stream).writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)
 
@@ -108,7 +112,7 @@ def stream_state_merge(state_stream: DataFrame, checkpoint: str, target: str, av
     emits absolute values, which the keyed sink stores.
     """
     merged = merge_bar_states(state_stream)
-    sink = KeyedTableSink(target, ["symbol", "time"])
+    sink = KeyedTableSink(target, ["symbol", "time"], partition_col="part_day", partition_expr=_day_partition())
     writer = merged.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)
 
@@ -119,9 +123,16 @@ def stream_state_merge(state_stream: DataFrame, checkpoint: str, target: str, av
 
 
 def conversion_rows(records: DataFrame) -> DataFrame:
-    """Conversion table rows of a batch of records (integer ids only)."""
+    """Conversion table rows of a batch of records (integer ids only), with the order month.
+
+    The order month partitions the table: an order's revisions stay in its
+    month, so a batch rewrites only the months it touches.
+    """
     keyed = records.withColumn("id", integer_id("adv_order_id")).where(F.col("id").isNotNull())
-    return keyed.select("id", "network", "status", "sale_amount", first_payout().alias("payout"), "updated_at", "fetch_seq")
+    return keyed.select(
+        "id", "network", "status", "sale_amount", first_payout().alias("payout"), "updated_at", "fetch_seq",
+        F.date_format("order_time", "yyyyMM").alias("order_month"),
+    )
 
 
 def stream_upsert(record_stream: DataFrame, checkpoint: str, target: str, quarantine: str,
@@ -132,7 +143,7 @@ def stream_upsert(record_stream: DataFrame, checkpoint: str, target: str, quaran
     exactly.  Records with a non-integer id go to ``quarantine``, one partition
     per micro-batch (rewritten whole when a batch replays).
     """
-    sink = KeyedTableSink(target, ["id"], order_col="fetch_seq")
+    sink = KeyedTableSink(target, ["id"], order_col="fetch_seq", partition_col="order_month")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bad = batch.withColumn("id", integer_id("adv_order_id")).where(F.col("id").isNull()).drop("id")
@@ -202,6 +213,6 @@ def stream_ad_totals(ad_stream: DataFrame, checkpoint: str, target: str, keyword
     aggregation in update mode, stored by day.
     """
     totals = report_totals(keyword_rows(ad_stream, keyword))
-    sink = KeyedTableSink(target, ["date"])
+    sink = KeyedTableSink(target, ["date"], partition_col="part_month", partition_expr=F.date_format("date", "yyyyMM"))
     writer = totals.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.sinks import fs
@@ -23,32 +23,45 @@ class KeyedTableSink:
     ``keys`` identify a row; ``order_col`` (optional) decides which of two rows
     for a key wins, the larger; without it the batch row wins.
     ``partition_col`` (optional) is a column of the rows used to partition the
-    table, so that a batch rewrites only its partitions.
+    table, so that a batch rewrites only its partitions; ``partition_expr``
+    derives that column from the rows when they do not carry it (the key must
+    determine it, so a key never moves between partitions).
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order_col: str | None = None, partition_col: str | None = None):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        order_col: str | None = None,
+        partition_col: str | None = None,
+        partition_expr: Column | None = None,
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
         self.partition_col = partition_col
+        self.partition_expr = partition_expr
 
-    def _current(self, spark: SparkSession, touched: list) -> DataFrame | None:
+    def _current(self, spark: SparkSession, touched: list, schema) -> DataFrame | None:
         if not fs.exists(spark, self.path):
             return None
-        table = spark.read.parquet(self.path)
+        # Read with the batch's schema, so partition values keep their type.
+        table = spark.read.schema(schema).parquet(self.path)
         if self.partition_col:
             table = table.where(F.col(self.partition_col).isin(touched))
         return table
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         spark = batch.sparkSession
+        if self.partition_expr is not None:
+            batch = batch.withColumn(self.partition_col, self.partition_expr)
         incoming = batch.withColumn("_from_batch", F.lit(1))
         touched: list = []
         if self.partition_col:
             touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
             if not touched:
                 return
-        current = self._current(spark, touched)
+        current = self._current(spark, touched, batch.schema)
         rows = incoming if current is None else current.select(*batch.columns).withColumn("_from_batch", F.lit(0)).unionByName(incoming)
         order = [F.col(self.order_col).desc_nulls_last()] if self.order_col else []
         w = Window.partitionBy(*self.keys).orderBy(*order, F.col("_from_batch").desc())
