@@ -213,9 +213,10 @@ def _listed_bars(
     instead (used for futures contracts, which are not in the listings).
     """
     t = local_time("timestamp", offset_seconds)
-    staged = bars.where(F.col("timestamp").isNotNull()).withColumn("time", t).withColumn("date", F.to_date(t))
+    extra = [F.lit(exchange).alias("exchange")] if exchange is not None else []
+    staged = bars.where(F.col("timestamp").isNotNull()).select("*", t.alias("time"), F.to_date(t).alias("date"), *extra)
     if exchange is not None:
-        return staged.withColumn("exchange", F.lit(exchange))
+        return staged
     # Listings hold one row per symbol (a listing table's key), so the join never
     # multiplies bars.  It is small-side: adaptive execution broadcasts it.
     ex = listings.select("symbol", "exchange")
@@ -232,15 +233,16 @@ def _session_minutes(exchange: Column, sessions: Mapping[str, Sequence[tuple[str
 
 def _grid_for_days(days: DataFrame, sessions: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
     """Expected slots ``(symbol, date, exchange, time)`` for distinct symbol-days."""
-    return (
-        days.select(
-            "symbol",
-            "date",
-            "exchange",
-            F.explode(_session_minutes(F.col("exchange"), sessions)).alias("_minute"),
-        )
-        .withColumn("time", F.timestamp_add("MINUTE", F.col("_minute"), F.col("date").cast("timestamp_ntz")))
-        .drop("_minute")
+    return days.select(
+        "symbol",
+        "date",
+        "exchange",
+        F.explode(_session_minutes(F.col("exchange"), sessions)).alias("_minute"),
+    ).select(
+        "symbol",
+        "date",
+        "exchange",
+        F.timestamp_add("MINUTE", F.col("_minute"), F.col("date").cast("timestamp_ntz")).alias("time"),
     )
 
 
@@ -268,7 +270,7 @@ def _staged_minutes(
     ``_last`` (the highest-seq row at its time, or the slot itself when no bar
     exists there) and ``_on_grid``.
     """
-    listed = clean_prices(_listed_bars(bars, listings, offset_seconds, exchange))
+    listed = _listed_bars(bars, listings, offset_seconds, exchange)
     days = listed.select("symbol", "date", "exchange").distinct()
     grid = _grid_for_days(days, sessions)
     nul = F.lit(None).cast("double")
@@ -277,17 +279,21 @@ def _staged_minutes(
         *[nul.alias(c) for c in PRICE_COLS + ("volume",)], F.lit(False).alias("_bar"),
     )
     bar_rows = listed.select(
-        "symbol", "date", "time", "seq", *PRICE_COLS, "volume", F.lit(True).alias("_bar"),
+        "symbol", "date", "time", "seq", *[nan_to_null(c).alias(c) for c in PRICE_COLS + ("volume",)],
+        F.lit(True).alias("_bar"),
     )
     rows = slot_rows.unionByName(bar_rows)
     # At each time the slot row sorts first, then deliveries by seq.
     w = Window.partitionBy("symbol", "date").orderBy("time", "_bar", "seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_last", F.coalesce(F.lead("time").over(w) != F.col("time"), F.lit(True)))
-        .withColumn("_slot_time", F.last(F.when(~F.col("_bar"), F.col("time")), ignorenulls=True).over(upto))
-        .withColumn("_on_grid", F.coalesce(F.col("_slot_time") == F.col("time"), F.lit(False)))
-        .drop("_slot_time")
+    classified = rows.select(
+        "*",
+        F.coalesce(F.lead("time").over(w) != F.col("time"), F.lit(True)).alias("_last"),
+        F.last(F.when(~F.col("_bar"), F.col("time")), ignorenulls=True).over(upto).alias("_slot_time"),
+    )
+    return classified.select(
+        *[c for c in classified.columns if c != "_slot_time"],
+        F.coalesce(F.col("_slot_time") == F.col("time"), F.lit(False)).alias("_on_grid"),
     )
 
 
@@ -327,13 +333,14 @@ def off_grid_rows(
 def _fill(aligned: DataFrame) -> DataFrame:
     """Carry the close forward within each symbol-day (lunch bridged, never overnight)."""
     w = Window.partitionBy("symbol", "date").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    close = F.last("close", ignorenulls=True).over(w)
-    return aligned.withColumn("close", close).select(
+    carried = aligned.select("symbol", "date", "time", *PRICE_COLS, "volume",
+                             F.last("close", ignorenulls=True).over(w).alias("_close"))
+    return carried.select(
         "symbol",
         "date",
         "time",
-        *[F.coalesce(c, "close").alias(c) for c in ("open", "high", "low")],
-        "close",
+        *[F.coalesce(c, "_close").alias(c) for c in ("open", "high", "low")],
+        F.col("_close").alias("close"),
         F.coalesce("volume", F.lit(0.0)).alias("volume"),
     )
 
