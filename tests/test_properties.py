@@ -98,3 +98,87 @@ def test_resampling_composes_when_priceless_minutes_carry_no_volume(spark, rows)
     fm = bars.filled_minutes(mb, li)
     thirty = _by_key(bars.resample_ohlcv(fm, 30))
     assert _same(_by_key(bars.resample_ohlcv(bars.resample_ohlcv(fm, 5), 30)), thirty)
+
+
+AD_SCHEMA = (
+    "id bigint, day string, campaign string, zone string, geo string, impressions bigint, clicks bigint, "
+    "conversions bigint, money double, cpm double, cpc double, cp double, ctr double"
+)
+
+
+def _brute_cutoff(rows, page_size, coverage):
+    """Read pages in spend order exactly as the vendor loop does, one day at a time (reference model)."""
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    def dec(x):
+        return Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_EVEN)
+
+    kept = set()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r[1], []).append(r)
+    for day_rows in by_day.values():
+        day_rows.sort(key=lambda r: (-r[8], r[2], r[3], r[4] is None, r[4] or "", -r[5], -r[6], -r[7], r[0]))
+        total = sum(dec(r[8]) for r in day_rows)
+        cum = Decimal(0)
+        for start in range(0, len(day_rows), page_size):
+            page = day_rows[start:start + page_size]
+            kept.update(r[0] for r in page)
+            cum += sum(dec(r[8]) for r in page)
+            last = start + page_size >= len(day_rows)
+            if (total > 0 and cum >= Decimal(str(coverage)) * total) or dec(page[0][8]) <= 0 or last:
+                break
+    return kept
+
+
+ad_row = st.tuples(
+    st.sampled_from(["1/3/2025", "2/3/2025"]),
+    st.sampled_from(["11 kestrel a", "12 Kestrel b", "13 KESTREL c"]),
+    st.sampled_from(["1", "2"]),
+    st.sampled_from(["VN", None]),
+    st.sampled_from([0.0, 0.5, 1.0, 2.0, 10.0, 33.3333]),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ad_row, min_size=1, max_size=30), st.integers(min_value=1, max_value=4),
+       st.sampled_from([0.5, 0.9, 0.99]))
+def test_spend_cutoff_equals_page_by_page_reading(spark, rows, page_size, coverage):
+    from tradewind.operators import marketing
+
+    data = [(i + 1, day, camp, zone, geo, 10, 1, 0, money, None, None, None, None)
+            for i, (day, camp, zone, geo, money) in enumerate(rows)]
+    ads = spark.createDataFrame(data, AD_SCHEMA)
+    ranked = marketing.ranked_pages(marketing.keyword_rows(ads), page_size)
+    got = {r.id for r in marketing.spend_cutoff(ranked, coverage, page_size).collect()}
+    assert got == _brute_cutoff(data, page_size, coverage)
+
+
+keyed_row = st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=6)),
+                      st.one_of(st.none(), st.integers(min_value=0, max_value=9)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(keyed_row, max_size=8, unique_by=lambda r: r[0]), st.lists(keyed_row, max_size=8))
+def test_upsert_equals_dictionary_semantics(spark, target, source):
+    from tradewind.operators import tables as K
+
+    tgt = [(k, v, f"note{k}") for k, v in target]
+    src = [(k, v, i) for i, (k, v) in enumerate(source)]
+    t_df = spark.createDataFrame(tgt, "id int, v int, note string")
+    s_df = spark.createDataFrame(src, "id int, v int, seq int")
+    got = sorted(map(tuple, K.upsert(t_df, s_df, ["id"], order_col="seq").collect()), key=repr)
+
+    table = {k: (v, n) for k, v, n in tgt if k is not None}
+    expected = [(None, v, n) for k, v, n in tgt if k is None]
+    latest = {}
+    for k, v, i in src:
+        if k is None:
+            expected.append((None, v, None))
+        else:
+            latest[k] = v  # later reads win
+    for k, v in latest.items():
+        note = table[k][1] if k in table else None
+        table[k] = (v, note)
+    expected += [(k, v, n) for k, (v, n) in table.items()]
+    assert got == sorted(expected, key=repr)

@@ -109,9 +109,15 @@ def map_record_columns(
 
 
 def _latest_source(source: DataFrame, keys: Sequence[str], order_col: str | None) -> DataFrame:
-    if order_col is None:
+    """The latest source row per key; rows with a NULL key part never match, so each is kept."""
+    if order_col is None or order_col in keys:
         return source
-    return latest_by_key(source, keys, [order_col]).drop(order_col) if order_col not in keys else source
+    complete = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        complete = cond if complete is None else (complete & cond)
+    latest = latest_by_key(source.where(complete), keys, [order_col])
+    return latest.unionByName(source.where(~complete)).drop(order_col)
 
 
 def upsert(
