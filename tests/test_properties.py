@@ -182,3 +182,36 @@ def test_upsert_equals_dictionary_semantics(spark, target, source):
         table[k] = (v, note)
     expected += [(k, v, n) for k, (v, n) in table.items()]
     assert got == sorted(expected, key=repr)
+
+
+def _third_thursday(year: int, month: int) -> dt.date:
+    first = dt.date(year, month, 1)
+    return first + dt.timedelta(days=(3 - first.weekday()) % 7 + 14)
+
+
+def _add_months(d: dt.date, n: int) -> dt.date:
+    y, m = divmod(d.month - 1 + n, 12)
+    return dt.date(d.year + y, m + 1, 1)
+
+
+def _codes(day: dt.date) -> list[str]:
+    month = dt.date(day.year, day.month, 1)
+    m1 = month if day <= _third_thursday(day.year, day.month) else _add_months(month, 1)
+    m2 = _add_months(m1, 1)
+    q1 = _add_months(m2, 3 - m2.month % 3)
+    q2 = _add_months(q1, 3)
+    letters = "ABCDEFGHJKLMNPQRSTVWX"
+    return ["41I1" + letters[(d.year - 2020) % 21] + "123456789ABC"[d.month - 1] + "000" for d in (m1, m2, q1, q2)]
+
+
+def test_contract_codes_for_every_day_match_the_calendar_rules(spark):
+    from tradewind.operators import contracts
+
+    start = dt.date(2019, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range((dt.date(2027, 12, 31) - start).days + 1)]
+    cal = contracts.contract_calendar(spark.createDataFrame([(d,) for d in days], "date date"))
+    got: dict[dt.date, dict[str, str]] = {}
+    for r in cal.collect():
+        got.setdefault(r.date, {})[r.alias] = r.code
+    for d in days:
+        assert [got[d][a] for a in contracts.ALIASES] == _codes(d), d
