@@ -107,7 +107,7 @@ AD_SCHEMA = (
 
 
 def _brute_cutoff(rows, page_size, coverage):
-    """Read pages in spend order exactly as the vendor loop does, one day at a time (reference model)."""
+    """Read pages in spend order one at a time, as a paging client does, and stop by the same rule."""
     from decimal import ROUND_HALF_EVEN, Decimal
 
     def dec(x):
