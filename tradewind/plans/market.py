@@ -220,11 +220,6 @@ def run_price_backfill_runs(spark: SparkSession, root: str) -> DataFrame:
     return bars.fill_gaps(latest_run_slices(_minute_bars(spark, root)), _listings(spark, root))
 
 
-def run_write_bar_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    filled = bars.fill_gaps(_minute_bars(spark, root), _listings(spark, root))
-    return filled.withColumn("part_day", F.date_format("time", "yyyyMMdd"))
-
-
 # ---------------------------------------------------------------------------
 # Daily history, live states and corporate actions
 # ---------------------------------------------------------------------------
