@@ -7,7 +7,9 @@ summarize).  Rows are ranked inside their ``(group, slice)`` by the full
 ordering, and a small per-slice table of counts and sums, prefix-summed per
 group, turns local ranks into global positions and local sums into running
 totals.  Slices are monotone in the leading key, so the global order equals
-the full ordering.  Rows tied on the leading key stay in one slice.
+the full ordering.  Rows tied on the leading key stay in one slice.  The
+slice bounds are checkpointed (a table of one row per group), so the slicing is
+the same wherever and whenever it is evaluated.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import ensure_checkpoint_dir
+
 DEFAULT_SLICES = 64
 
 
@@ -40,6 +44,11 @@ def ordered_positions(
     gcols = list(group_cols)
     qs = [i / slices for i in range(1, slices)]
     bounds = df.groupBy(*gcols).agg(F.percentile_approx(lead_col, qs, 10_000).alias("_bounds"))
+    # Approximate quantiles depend on the order in which partial sketches merge,
+    # so the (small) bounds table is materialized once: every branch of the plan
+    # and every retried task then cuts exactly the same slices.
+    ensure_checkpoint_dir(df.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
     v = F.col(lead_col)
     if lead_descending:
         # Descending order puts NULLs last, so they get the slice after all others.

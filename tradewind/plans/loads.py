@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.session import ensure_checkpoint_dir
+
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time, money_text
 from tradewind.operators import bars, conversions, events
 from tradewind.operators.ranking import ordered_positions
@@ -52,6 +54,7 @@ def _replace_slices_in(
     the slices and the new rows touch.  A stored row's date is
     ``to_date(row_date)``.
     """
+    ensure_checkpoint_dir(spark)
     frozen = new_rows.checkpoint(eager=True)
     touched = [
         {c: str(r[c]) for c in partition_cols}
@@ -233,6 +236,7 @@ def replay_conversion_pages(
     paged = ordered_positions(
         records.withColumn("_all", F.lit(1)), ["_all"], [F.col("fetch_seq").asc()], "fetch_seq", position_col="_p"
     ).withColumn("page", (F.floor((F.col("_p") - 1) / page_size) + 1).cast("bigint")).drop("_all", "_p", "group_rows")
+    ensure_checkpoint_dir(spark)
     paged = paged.checkpoint(eager=True)
     n_pages = paged.agg(F.max("page")).first()[0] or 0
     state = ReplayState(spark, state_path)
@@ -299,6 +303,7 @@ def load_conversions(
     after both writes succeeded.
     """
     first = not state.loaded_once(source)
+    ensure_checkpoint_dir(spark)
     batch = windows.incremental_scan(records, run_date, first).checkpoint(eager=True)
     payout = conversions.first_payout()
     rows = conversions.current_conversions(batch).select(
@@ -363,5 +368,6 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence
     from tradewind.operators.tables import merge
 
     current = spark.read.parquet(path)
+    ensure_checkpoint_dir(spark)
     merged = merge(current, source, keys).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)

@@ -7,6 +7,7 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,29 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder named by ``spark.checkpoint.dir``; an error when unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared scratch folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session without it (a
+    single machine, as in tests) gets a fresh temporary folder of its own.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep state or cut lineage need a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that keep state or cut lineage need a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: the session's checkpoint folder is set (see above)."""
+    checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tradewind/{name}-{uuid.uuid4().hex}"

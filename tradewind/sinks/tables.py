@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.session import ensure_checkpoint_dir
+
 from tradewind.operators import bars as bar_ops
 from tradewind.operators.tables import replace_slices
 from tradewind.sinks import fs
@@ -37,6 +39,7 @@ def overwrite_partitions(
     so its old rows disappear as well.
     """
     spark = content.sparkSession
+    ensure_checkpoint_dir(spark)
     frozen = content.checkpoint(eager=True)
     (
         frozen.write.mode("overwrite")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import ensure_checkpoint_dir
+
 from tradewind.sinks import fs
 
 
@@ -66,6 +68,7 @@ class KeyedTableSink:
         order = [F.col(self.order_col).desc_nulls_last()] if self.order_col else []
         w = Window.partitionBy(*self.keys).orderBy(*order, F.col("_from_batch").desc())
         merged = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_from_batch")
+        ensure_checkpoint_dir(spark)
         frozen = merged.checkpoint(eager=True)
         writer = frozen.write.mode("overwrite")
         if self.partition_col:
