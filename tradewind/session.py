@@ -69,3 +69,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tradewind/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Steps that run library code in Python workers (stateful stream updates,
+    transports, the page-reading data source) need ``tradewind`` there too.
+    When it is not installed on the workers, the package is zipped and added
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import shutil
+
+    import tradewind
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(tradewind.__file__))
+    staging = tempfile.mkdtemp(prefix="run-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tradewind"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tradewind"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.session import ship_library
+
 RECEIPT_SCHEMA = "batch_id string, rows int, status string, response string"
 DEFAULT_BATCH_SIZE = 1000
 
@@ -30,6 +32,7 @@ def export_json_batches(df: DataFrame, send: Sender, batch_size: int = DEFAULT_B
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
+    ship_library(df.sparkSession)
     encoded = df.select(F.spark_partition_id().alias("_part"), F.to_json(F.struct(*df.columns)).alias("_json"))
 
     def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -220,6 +220,10 @@ class PagedReportSource(DataSource):
 
 
 def register_paged_source(spark) -> None:
+    """Register the ``tradewind_pages`` format with the session (and ship the package to workers)."""
+    from tradewind.session import ship_library
+
+    ship_library(spark)
     spark.dataSource.register(PagedReportSource)
 
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.session import ship_library
+
 REQUEST_COLS = ("symbol", "kind", "resolution", "range_from", "range_to")
 RESPONSE_SCHEMA = (
     "symbol string, kind string, resolution string, range_from bigint, range_to bigint, "
@@ -46,6 +48,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int
     Returns the requests with ``payload`` and ``error``; an exception becomes
     the error text.  ``parallelism`` spreads requests over that many tasks.
     """
+    ship_library(requests.sparkSession)
     src = requests.select(*REQUEST_COLS)
     if parallelism:
         src = src.repartition(parallelism)

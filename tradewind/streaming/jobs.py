@@ -21,6 +21,7 @@ from tradewind.functions.text import integer_id
 from tradewind.operators.bars import clean_prices, merge_bar_states
 from tradewind.operators.conversions import first_payout
 from tradewind.operators.marketing import keyword_rows, report_totals, DEFAULT_KEYWORD
+from tradewind.session import ship_library
 from tradewind.streaming.sinks import KeyedTableSink
 
 LIVE_BAR_SCHEMA = (
@@ -81,6 +82,7 @@ def live_daily_bars(minute_stream: DataFrame, offset_seconds: int = EXCHANGE_UTC
     without a timeout, so late rows of any age still apply.  Emits the updated
     bar of every key a micro-batch touches.
     """
+    ship_library(minute_stream.sparkSession)
     t = local_time("timestamp", offset_seconds)
     rows = clean_prices(minute_stream.where(F.col("timestamp").isNotNull())).withColumn(
         "_day", F.to_date(t).cast("timestamp_ntz")
