@@ -1,8 +1,9 @@
 """Price bars: normalization, validation, session grids, gap filling and resampling.
 
 Design for scale: everything keyed by minute works inside one hash partitioning
-on ``(symbol, local date)``.  A symbol-day holds at most a day of minutes, so no
-task ever sees more than one symbol-day per key, however hot the symbol is.
+on ``(symbol, local date)``.  A key holds at most one day of one symbol's
+minutes, so however hot a symbol is, its rows spread over as many keys as it
+has trading days.
 Gap filling unions the expected grid slots with the raw rows and resolves
 "latest delivery per minute", "on the grid" and "carry the close forward" in
 window passes over that one partitioning; resampling groups by
