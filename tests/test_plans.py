@@ -49,3 +49,8 @@ def test_price_load_shuffles_minutes_once(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     big = re.findall(r"Exchange hashpartitioning\(symbol#\d+, date#\d+, \d+\)", plan)
     assert len(big) == 1, plan
+
+
+def test_repeated_deliveries_collapse_before_the_shuffle(spark, data_root):
+    plan = _plan(mk.run_price_load_job(spark, str(data_root / "sf0.001")))
+    assert "partial_max_by" in plan

@@ -1,13 +1,13 @@
 """Price bars: normalization, validation, session grids, gap filling and resampling.
 
-Design for scale: everything keyed by minute works inside one hash partitioning
-on ``(symbol, local date)``.  A key holds at most one day of one symbol's
-minutes, so however hot a symbol is, its rows spread over as many keys as it
-has trading days.
-Gap filling unions the expected grid slots with the raw rows and resolves
-"latest delivery per minute", "on the grid" and "carry the close forward" in
-window passes over that one partitioning; resampling groups by
-``(symbol, date, bucket)`` and so reuses it without another shuffle.
+Design for scale: repeated deliveries of a minute first collapse in a mergeable
+aggregate (combined map-side, so copies never pile up in one task).  Everything
+after that works inside one hash partitioning on ``(symbol, local date)``: a key
+holds at most one day of one symbol's minutes, so however hot a symbol is, its
+rows spread over as many keys as it has trading days.  Gap filling unions the
+expected grid slots with the latest deliveries and resolves "on the grid" and
+"carry the close forward" in window passes over that partitioning; resampling
+groups by ``(symbol, date, bucket)`` and so reuses it without another shuffle.
 """
 
 from __future__ import annotations
@@ -258,6 +258,22 @@ def session_grid(
     return _grid_for_days(days, sessions).select("symbol", "date", "time", "exchange")
 
 
+def latest_deliveries(bars: DataFrame, time_col: str = "timestamp", order_col: str = "seq") -> DataFrame:
+    """The last delivery of each ``(symbol, time)``: highest ``order_col``, values as delivered (NaN -> NULL).
+
+    Written as one mergeable aggregate (``max`` and ``max_by`` per column), so
+    repeated deliveries of a minute (copies, re-fetched days) collapse inside
+    each map task before the shuffle: a batch of copies never piles up in one
+    task.
+    """
+    values = PRICE_COLS + ("volume",)
+    return (
+        bars.where(F.col(time_col).isNotNull())
+        .groupBy("symbol", time_col)
+        .agg(F.max(order_col).alias(order_col), *[F.max_by(nan_to_null(c), order_col).alias(c) for c in values])
+    )
+
+
 def _staged_minutes(
     bars: DataFrame,
     listings: DataFrame | None,
@@ -265,13 +281,13 @@ def _staged_minutes(
     offset_seconds: int,
     exchange: str | None = None,
 ) -> DataFrame:
-    """Grid slots and raw bars in one frame, classified in one window pass.
+    """Grid slots and the latest deliveries in one frame, classified in one window pass.
 
-    Output columns: symbol, date, time, seq, open..volume, ``_bar`` (raw row),
-    ``_last`` (the highest-seq row at its time, or the slot itself when no bar
+    Output columns: symbol, date, time, seq, open..volume, ``_bar`` (a delivered
+    row), ``_last`` (the delivery at its time, or the slot itself when none
     exists there) and ``_on_grid``.
     """
-    listed = _listed_bars(bars, listings, offset_seconds, exchange)
+    listed = _listed_bars(latest_deliveries(bars), listings, offset_seconds, exchange)
     days = listed.select("symbol", "date", "exchange").distinct()
     grid = _grid_for_days(days, sessions)
     nul = F.lit(None).cast("double")
@@ -279,12 +295,9 @@ def _staged_minutes(
         "symbol", "date", "time", F.lit(None).cast("bigint").alias("seq"),
         *[nul.alias(c) for c in PRICE_COLS + ("volume",)], F.lit(False).alias("_bar"),
     )
-    bar_rows = listed.select(
-        "symbol", "date", "time", "seq", *[nan_to_null(c).alias(c) for c in PRICE_COLS + ("volume",)],
-        F.lit(True).alias("_bar"),
-    )
+    bar_rows = listed.select("symbol", "date", "time", "seq", *PRICE_COLS, "volume", F.lit(True).alias("_bar"))
     rows = slot_rows.unionByName(bar_rows)
-    # At each time the slot row sorts first, then deliveries by seq.
+    # At each time the slot row sorts first, then the delivery.
     w = Window.partitionBy("symbol", "date").orderBy("time", "_bar", "seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     classified = rows.select(
