@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time
@@ -205,15 +205,14 @@ def latest_run_slices(minute_bars: DataFrame, offset_seconds: int = EXCHANGE_UTC
 
     Replaying runs in order, each replacing the symbol-days it delivers, leaves
     every symbol-day as the last run that delivered it; this computes that
-    final state in one pass.
+    final state in one pass.  The last run per symbol-day is a mergeable
+    aggregate (copies collapse map-side) joined back by a semi join.
     """
     accepted = bars.quality_gate(minute_bars)
-    t = local_time("timestamp", offset_seconds)
-    keyed = accepted.withColumn("_date", F.to_date(t))
-    last_run = F.max("run_date").over(Window.partitionBy("symbol", "_date"))
-    return keyed.withColumn("_last_run", last_run).where(F.col("run_date") == F.col("_last_run")).drop(
-        "_date", "_last_run"
-    )
+    day = F.to_date(local_time("timestamp", offset_seconds))
+    keyed = accepted.withColumn("_date", day)
+    last_runs = keyed.where(F.col("_date").isNotNull()).groupBy("symbol", "_date").agg(F.max("run_date").alias("run_date"))
+    return keyed.join(last_runs, ["symbol", "_date", "run_date"], "left_semi").drop("_date")
 
 
 def run_price_backfill_runs(spark: SparkSession, root: str) -> DataFrame:
