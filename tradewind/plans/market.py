@@ -271,6 +271,11 @@ def run_unified_daily_bars(spark: SparkSession, root: str, as_of: dt.date = dt.d
     )
 
 
+def run_daily_live_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily bars against merged live states on the days the live states cover."""
+    return adjust.reconcile_live_with_history(read_table(spark, root, "daily_bars"), read_table(spark, root, "bar_states"))
+
+
 def replace_live_window(
     daily_bars: DataFrame, states: DataFrame, window: Sequence[dt.date]
 ) -> DataFrame:

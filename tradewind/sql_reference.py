@@ -11,6 +11,7 @@ from importlib import resources
 # Job name -> (package holding the file, file name).
 REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "fill_gaps": ("tradewind.operators", "gap_filled_minute_bars.sql"),
+    "daily_live_reconciliation": ("tradewind.operators", "history_live_reconciliation.sql"),
     "off_grid_bars": ("tradewind.operators", "off_session_bars.sql"),
     "conversion_rejects": ("tradewind.operators", "rejected_conversion_records.sql"),
     "payload_quarantine": ("tradewind.sources", "unusable_history_responses.sql"),
