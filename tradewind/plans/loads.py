@@ -46,13 +46,14 @@ def _replace_slices_in(
     partition_cols: Sequence[str],
     schema: str,
     row_date: str = "time",
-) -> None:
+) -> DataFrame:
     """Replace the ``(symbol, date)`` slices in the partitioned table at ``path`` by ``new_rows``.
 
     ``slices`` lists the ``(symbol, _date)`` pairs being replaced (their old
     rows go even when no new row comes); the partitions to rewrite are those
     the slices and the new rows touch.  A stored row's date is
-    ``to_date(row_date)``.
+    ``to_date(row_date)``.  Returns the checkpointed new rows, for summaries
+    that should not recompute them.
     """
     ensure_checkpoint_dir(spark)
     frozen = new_rows.checkpoint(eager=True)
@@ -85,6 +86,7 @@ def _replace_slices_in(
     else:
         content = frozen
     overwrite_partitions(content, path, list(partition_cols), touched=touched)
+    return frozen
 
 
 def _price_slices(rows: DataFrame, resolutions: Sequence[str]) -> DataFrame:
@@ -112,8 +114,8 @@ def load_price_tables(
     """
     new = price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
     slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
-    return load_summary(minute_bars, listings, new)
+    written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    return load_summary(minute_bars, listings, written)
 
 
 def run_daily_prices(
@@ -148,8 +150,8 @@ def run_daily_prices(
         accepted.withColumn("time", F.explode(F.array(*[F.lit(d).cast("timestamp_ntz") for d in window]))),
         resolutions,
     )
-    _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
-    return new.groupBy("resolution").agg(
+    written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    return written.groupBy("resolution").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols_written")
     ).join(
         spark.createDataFrame([(r,) for r in resolutions], "resolution string"), "resolution", "right"
@@ -343,8 +345,8 @@ def load_derivative_price_tables(
 
     new = derivative_price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
     slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
-    return new.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("contracts"))
+    written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    return written.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("contracts"))
 
 
 def append_ad_report(ads: DataFrame, report_path: str, keyword: str = "kestrel", page_size: int = 100,
