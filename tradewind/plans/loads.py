@@ -151,16 +151,21 @@ def run_daily_prices(
         resolutions,
     )
     written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
-    return written.groupBy("resolution").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols_written")
-    ).join(
+    outcome = (
+        run_input.groupBy("symbol")
+        .agg(F.count_if(F.col("timestamp").isNull()).alias("_nulls"))
+        .agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.col("_nulls") > 0).alias("failed"))
+        .first()
+    )
+    per_table = written.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"))
+    return per_table.join(
         spark.createDataFrame([(r,) for r in resolutions], "resolution string"), "resolution", "right"
     ).select(
         "resolution",
         F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.lit(run_input.select("symbol").distinct().count()).alias("processed"),
-        F.lit(accepted.count()).alias("succeeded"),
-        F.lit(bad.count()).alias("failed"),
+        F.lit(outcome["processed"]).alias("processed"),
+        F.lit(outcome["processed"] - outcome["failed"]).alias("succeeded"),
+        F.lit(outcome["failed"]).alias("failed"),
     )
 
 
