@@ -13,7 +13,7 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.session import ensure_checkpoint_dir
@@ -283,13 +283,19 @@ def load_event_table(
     rows = events.event_load(raw_events, offset_seconds).withColumn("_date", F.col("date"))
     slices = rows.select("symbol", "_date", F.col("date")).distinct()
     schema = "symbol string, timestamp bigint, event string, date date"
-    _replace_slices_in(spark, table_path, rows.drop("_date"), slices, ["date"], schema, row_date="date")
-    digests = events.event_digest(raw_events, offset_seconds)
+    written = _replace_slices_in(spark, table_path, rows.drop("_date"), slices, ["date"], schema, row_date="date")
+    sent = Observation("digests")
+    digests = events.event_digest(raw_events, offset_seconds).observe(sent, F.count(F.lit(1)).alias("messages"))
     digests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(outbox_path)
-    rejected = raw_events.where(F.col("timestamp").isNull()).select("symbol").distinct()
-    processed = raw_events.select("symbol").distinct()
+    outcome = (
+        raw_events.groupBy("symbol")
+        .agg(F.count_if(F.col("timestamp").isNull()).alias("_nulls"))
+        .agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.col("_nulls") > 0).alias("failed"))
+        .first()
+    )
+    messages = int(sent.get["messages"])
     return spark.createDataFrame(
-        [(rows.count(), processed.count(), processed.count() - rejected.count(), rejected.count(), digests.count())],
+        [(written.count(), outcome["processed"], outcome["processed"] - outcome["failed"], outcome["failed"], messages)],
         "rows bigint, processed bigint, succeeded bigint, failed bigint, messages bigint",
     )
 
