@@ -49,7 +49,7 @@ class _Words(dict):
     """Hashes of words, remembered up to a limit."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

@@ -20,7 +20,7 @@ from tradewind.llm.batches import map_texts
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 200_000
 
 
 @dataclass
@@ -59,7 +59,7 @@ def fit_language_model(
     text: str = "text",
     lang: str = "lang",
     rows_per_language: int = 5_000,
-    max_terms: int = 100_000,
+    max_terms: int = 50_000,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from texts with a known language.
 
@@ -111,41 +111,33 @@ def fit_language_model(
 
 
 class _Scorer:
-    """Scores the texts of a batch together: each word's row number, then sums by text."""
+    """Sums the values of a text's words, which it remembers up to a limit."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.rows = model, {}
-        self.values: list[tuple[float, ...]] = []
-
-    def __call__(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        self.model = model
+        self.rows: dict[str, int] = {}
+        self.values = np.zeros((1_024, len(model.languages)), np.float32)
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.rows) + len(words) > len(self.values):
+            more = np.zeros((len(self.rows) + len(words), self.values.shape[1]), np.float32)
+            self.values = np.concatenate([self.values, more])
+        for word in words:
+            self.values[len(self.rows)] = self.model.of_word(word)
+            self.rows[word] = len(self.rows)
+
+    def __call__(self, text: str) -> tuple[str, float]:
+        words = WORD.findall(text.lower())
+        if not self.model.languages or not any(map(str.isalpha, words)):
+            return UNDETERMINED, 0.0
         if len(self.rows) > MAX_REMEMBERED:
-            self.rows, self.values = {}, []
-        numbers, sizes = [], []
-        for text in texts:
-            words = WORD.findall(text.lower())
-            if not any(map(str.isalpha, words)):
-                words = []
-            for word in set(words).difference(self.rows):
-                self.rows[word] = len(self.values)
-                self.values.append(self.model.of_word(word))
-            numbers.append(np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words)))
-            sizes.append(len(words))
-        languages = self.model.languages
-        if not languages:
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        table = np.array(self.values).reshape(-1, len(languages))
-        found, scores = [], []
-        for at, size in zip(numbers, sizes):
-            if not size:
-                found.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
-            total = table[at].sum(axis=0)
-            odds = np.exp(total - total.max())
-            best = int(odds.argmax())
-            found.append(languages[best])
-            scores.append(float(odds[best] / odds.sum()))
-        return found, scores
+            self.rows = {}
+        self._learn(set(words).difference(self.rows))
+        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        total = self.values[at].sum(axis=0, dtype=np.float64)
+        odds = np.exp(total - total.max())
+        best = int(odds.argmax())
+        return self.model.languages[best], float(odds[best] / odds.sum())
 
 
 _SCORERS: dict[str, _Scorer] = {}
@@ -165,6 +157,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         if key not in _SCORERS:
             _SCORERS.clear()
             _SCORERS[key] = _Scorer(shared.value)
-        return _SCORERS[key](texts)
+        found = [_SCORERS[key](t) for t in texts]
+        return [name for name, _ in found], [score for _, score in found]
 
     return map_texts(docs, text, compute, "lang_pred string, score double")
