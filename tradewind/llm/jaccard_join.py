@@ -211,7 +211,9 @@ def join_similar(
 
     signed = stored(map_texts(rows, "text", signatures, "node binary, keys array<long>, sketch binary"), "signatures")
     nodes = stored(
-        signed.where("node IS NOT NULL").groupBy("node").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id")),
+        signed.where("node IS NOT NULL").groupBy("node").agg(
+            F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")
+        ),
         "texts",
     )
 
@@ -219,8 +221,8 @@ def join_similar(
     keyed = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key")).distinct()
     shared = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared-prefixes")
     meeting = stored(keyed.join(shared.select("key"), "key"), "meetings")
-    sketches = signed.join(meeting.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch"))
-    units = _in_block_pairs(meeting.join(sketches, "node"), "key", shared, ["sketch"], 4 * BLOCK_TEXTS)
+    sketched = meeting.join(nodes.select("node", "sketch"), "node")
+    units = _in_block_pairs(sketched, "key", shared, ["sketch"], 4 * BLOCK_TEXTS)
     lookalikes = units.mapInArrow(lambda b: _link_lookalikes(b, "key", threshold - SLACK), "a binary, b binary")
     families = connected_components(lookalikes)
     families = stored(families.unionByName(families.select(F.col("root").alias("node"), "root").distinct()), "families")
