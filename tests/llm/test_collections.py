@@ -55,7 +55,7 @@ def shared_by_hand(sizes, weights=(5, 2, 1), plays=3):
     return target
 
 
-@pytest.mark.parametrize("slot_rows", [4_000, 7])
+@pytest.mark.parametrize("slot_rows", [1_000, 7])
 def test_mix_meets_its_targets(spark, monkeypatch, slot_rows):
     monkeypatch.setattr(mixing, "ROWS_PER_SLOT", slot_rows)
     # One source has two thirds of the rows, one a single document, one no name, one no words.

@@ -18,7 +18,7 @@ from tradewind.llm.batches import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PLAYS = 3
-ROWS_PER_SLOT = 4_000
+ROWS_PER_SLOT = 1_000
 
 
 def word_count(text: Column) -> Column:
