@@ -93,7 +93,9 @@ def deduplicate_texts(
     short = stored(hits.select(F.xxhash64("digest").alias("short")).distinct(), "digest-keys")
     likely = keyed.join(short, F.xxhash64("digest") == F.col("short"), "left_semi")
     repeats = stored(likely.join(hits, "digest"), "repeated-texts")
-    first = repeats.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("digest").agg(F.min("text").alias("content"))
+    # Stored, so that Spark can split a digest with very many copies in the join that follows.
+    original = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    first = stored(repeats.where(original).groupBy("digest").agg(F.min("text").alias("content")), "original-texts")
     compared = repeats.join(first, "digest").select(
         "doc_id", "digest", F.when(F.col("text") != F.col("content"), F.col("text")).alias("other")
     )
