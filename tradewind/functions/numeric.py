@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal numbers with an optional exponent; casts alone would also take Java's "12d" and "1f".
+NUMBER = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)\s*$"
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL, so that max/min/sum skip it as pandas would."""
     c = F.col(c) if isinstance(c, str) else c
@@ -13,6 +17,7 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Text or number -> double; anything that is not a number (``''``, ``n/a``, ``NaN``) -> NULL."""
+    """Text or number -> double; anything that is not a number (``''``, ``n/a``, ``12d``, ``NaN``) -> NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return nan_to_null(c.cast("string").try_cast("double"))
+    text = c.cast("string")
+    return nan_to_null(F.when(F.regexp_like(text, F.lit(NUMBER)), text.try_cast("double")))

@@ -24,6 +24,13 @@ from tradewind.session import ensure_checkpoint_dir
 DEFAULT_SLICES = 64
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Join on group columns where NULL is a group like any other."""
+    named = groups.withColumnsRenamed({c: f"_of_{c}" for c in cols})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in cols]
+    return rows.join(named, same).drop(*(f"_of_{c}" for c in cols))
+
+
 def ordered_positions(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -56,7 +63,7 @@ def ordered_positions(
     else:
         slice_no = F.when(v.isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda b: b < v)))
     # One row of bounds per group: small, and adaptive execution broadcasts it.
-    keyed = df.join(bounds, gcols).withColumn("_slice", slice_no).drop("_bounds")
+    keyed = _join_groups(df, bounds, gcols).withColumn("_slice", slice_no).drop("_bounds")
 
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s_{c}") for c in running]
     per_slice = keyed.groupBy(*gcols, "_slice").agg(*aggs)
@@ -76,7 +83,7 @@ def ordered_positions(
     ranked = keyed.withColumn("_local", F.row_number().over(local))
     for c in running:
         ranked = ranked.withColumn(f"_r_{c}", F.sum(c).over(upto))
-    out = ranked.join(offsets, [*gcols, "_slice"])
+    out = _join_groups(ranked, offsets, [*gcols, "_slice"])
     out = out.withColumn(position_col, (F.col("_n_before") + F.col("_local")).cast("bigint"))
     for c in running:
         prior = F.col(f"_b_{c}")
