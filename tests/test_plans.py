@@ -49,6 +49,8 @@ def test_price_load_shuffles_minutes_once(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     big = re.findall(r"Exchange hashpartitioning\(symbol#\d+, date#\d+, \d+\)", plan)
     assert len(big) == 1, plan
+    raw = re.findall(r"Exchange hashpartitioning\(symbol#\d+, timestamp#\d+L?, \d+\)", plan)
+    assert len(raw) == 1, plan
 
 
 def test_repeated_deliveries_collapse_before_the_shuffle(spark, data_root):

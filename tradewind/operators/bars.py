@@ -288,7 +288,9 @@ def _staged_minutes(
     exists there) and ``_on_grid``.
     """
     listed = _listed_bars(latest_deliveries(bars), listings, offset_seconds, exchange)
-    days = listed.select("symbol", "date", "exchange").distinct()
+    # The days come from the raw rows: they shrink to a few per task before their shuffle,
+    # and the minutes aren't de-duplicated and shuffled a second time for them.
+    days = _listed_bars(bars, listings, offset_seconds, exchange).select("symbol", "date", "exchange").distinct()
     grid = _grid_for_days(days, sessions)
     nul = F.lit(None).cast("double")
     slot_rows = grid.select(
