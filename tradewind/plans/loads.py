@@ -46,6 +46,7 @@ def _replace_slices_in(
     partition_cols: Sequence[str],
     schema: str,
     row_date: str = "time",
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Replace the ``(symbol, date)`` slices in the partitioned table at ``path`` by ``new_rows``.
 
@@ -56,7 +57,7 @@ def _replace_slices_in(
     that should not recompute them.
     """
     ensure_checkpoint_dir(spark)
-    frozen = new_rows.checkpoint(eager=True)
+    frozen = new_rows if checkpointed else new_rows.checkpoint(eager=True)
     touched = [
         {c: str(r[c]) for c in partition_cols}
         for r in frozen.select(*partition_cols).union(
@@ -65,17 +66,17 @@ def _replace_slices_in(
     ]
     if fs.exists(spark, path):
         current = spark.read.schema(schema).option("basePath", path).parquet(path)
-        if len(partition_cols) == 1:
-            c = partition_cols[0]
-            cond = F.col(c).cast("string").isin([spec[c] for spec in touched])
-        else:
-            cond = None
-            for spec in touched:
-                term = None
-                for c, v in spec.items():
-                    eq = F.col(c).cast("string") == F.lit(v)
-                    term = eq if term is None else (term & eq)
-                cond = term if cond is None else (cond | term)
+        # One term per value of the leading columns, however many partitions there are.
+        *leading, last = partition_cols
+        values: dict[tuple[str, ...], list[str]] = {}
+        for spec in touched:
+            values.setdefault(tuple(spec[c] for c in leading), []).append(spec[last])
+        cond = F.lit(False)
+        for head, tails in values.items():
+            term = F.col(last).cast("string").isin(tails)
+            for c, v in zip(leading, head):
+                term &= F.col(c).cast("string") == v
+            cond |= term
         kept = (
             current.where(cond)
             .withColumn("_date", F.to_date(row_date))
@@ -112,9 +113,13 @@ def load_price_tables(
     ``part`` (day, or year for daily bars); other symbols and dates stay.
     Returns the run summary per table.
     """
+    ensure_checkpoint_dir(spark)
     new = price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
+    new = new.checkpoint(eager=True)  # the slices and the tables both come from it
     slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    written = _replace_slices_in(
+        spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True
+    )
     return load_summary(minute_bars, listings, written)
 
 

@@ -150,15 +150,20 @@ def expired_partitions(
 def expire_partitions(
     spark: SparkSession, root: str, partition_col: str, current: dt.date, keep_days: int
 ) -> list[str]:
-    """Empty the staged partitions older than the retention window; returns their values.
+    """Empty the staged partitions older than the retention window; returns the values it emptied.
 
-    Each expired partition is overwritten with no rows by Spark's writer.
+    Each expired partition is overwritten with no rows, in its own schema, by
+    Spark's writer.  Partitions that an earlier run emptied are left alone.
     """
     expired = expired_partitions(spark, root, partition_col, current, keep_days)
-    schema = "dropped boolean"
+    emptied = []
     for value in expired:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(_partition_path(root, {partition_col: value}))
-    return expired
+        path = _partition_path(root, {partition_col: value})
+        stored = spark.read.parquet(path)
+        if not stored.isEmpty():
+            spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(path)
+            emptied.append(value)
+    return emptied
 
 
 def drop_catalog_partitions(spark: SparkSession, table: str, partition_col: str, values: Sequence[str]) -> None:

@@ -183,18 +183,20 @@ class _PagedReader(DataSourceReader):
         transport = _load_callable(self.options["transport"])
         rule = CONTINUATION_RULES[self.options.get("rule", "conversion")]
         page_size = int(self.options.get("page_size", "100"))
-        max_pages = int(self.options.get("max_pages", "1000000"))
         page = 1
-        while page <= max_pages:
+        while True:
             body = transport(partition.day, page, page_size, self.options)
             if body is None:
                 break
             yield (dt.date.fromisoformat(partition.day), page, body)
+            # Only a whole page tells whether more follow, so a damaged one must not end the day quietly.
             try:
                 parsed = json.loads(body)
-            except ValueError:
-                break
-            if not isinstance(parsed, dict) or not rule(parsed, page, page_size):
+            except ValueError as error:
+                raise ValueError(f"page {page} of {partition.day} is not valid JSON") from error
+            if not isinstance(parsed, dict):
+                raise ValueError(f"page {page} of {partition.day} is not a JSON object")
+            if not rule(parsed, page, page_size):
                 break
             page += 1
 
@@ -230,13 +232,17 @@ def register_paged_source(spark) -> None:
 def archive_transport(day: str, page: int, page_size: int, options: dict) -> str | None:
     """Transport that replays archived pages stored as ``<archive>/<day>/<page>.json``.
 
-    Returns ``None`` (no more pages) when the file does not exist.  The archive
-    must be a folder every executor can read.
+    Returns ``None`` (no more pages) when the file does not exist, and fails
+    when the archive itself doesn't.  The archive is a folder or a URI that
+    every executor can read.
     """
-    import os
+    from pyarrow import fs
 
-    path = os.path.join(options["archive"], day, f"{page}.json")
-    if not os.path.exists(path):
+    store, root = fs.FileSystem.from_uri(options["archive"])
+    path = f"{root}/{day}/{page}.json"
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        if store.get_file_info(root).type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"no page archive at {options['archive']}")
         return None
-    with open(path, encoding="utf-8") as fh:
-        return fh.read()
+    with store.open_input_stream(path) as body:
+        return body.read().decode("utf-8")

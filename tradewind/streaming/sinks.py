@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tradewind.session import ensure_checkpoint_dir
 
 from tradewind.sinks import fs
+from tradewind.sinks.tables import overwrite_partitions
 
 
 class KeyedTableSink:
@@ -26,8 +27,8 @@ class KeyedTableSink:
     for a key wins, the larger; without it the batch row wins.
     ``partition_col`` (optional) is a column of the rows used to partition the
     table, so that a batch rewrites only its partitions; ``partition_expr``
-    derives that column from the rows when they do not carry it (the key must
-    determine it, so a key never moves between partitions).
+    derives that column from the rows when they do not carry it.  A key may move from one partition to
+    another: the partitions that hold keys of the batch are rewritten too.
     """
 
     def __init__(
@@ -63,17 +64,22 @@ class KeyedTableSink:
             touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
             if not touched:
                 return
+            if fs.exists(spark, self.path):
+                # A key whose rows moved to another partition leaves its old one.
+                stored = spark.read.schema(batch.schema).parquet(self.path).select(*self.keys, self.partition_col)
+                held = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+                touched += [r[0] for r in held.select(self.partition_col).distinct().collect() if r[0] not in touched]
         current = self._current(spark, touched, batch.schema)
         rows = incoming if current is None else current.select(*batch.columns).withColumn("_from_batch", F.lit(0)).unionByName(incoming)
         order = [F.col(self.order_col).desc_nulls_last()] if self.order_col else []
         w = Window.partitionBy(*self.keys).orderBy(*order, F.col("_from_batch").desc())
         merged = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_from_batch")
-        ensure_checkpoint_dir(spark)
-        frozen = merged.checkpoint(eager=True)
-        writer = frozen.write.mode("overwrite")
         if self.partition_col:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col)
-        writer.parquet(self.path)
+            specs = [{self.partition_col: str(value)} for value in touched if value is not None]
+            overwrite_partitions(merged, self.path, [self.partition_col], specs)
+        else:
+            ensure_checkpoint_dir(spark)
+            merged.checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch, batch_id)
