@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from tradewind.session import scratch_path, ship_library
 
 
+BYTES_AT_ONCE = 1 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
@@ -24,20 +29,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pieces(batch: pa.RecordBatch, text: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text is a run of its own."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(lengths, dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(df: DataFrame, text: str, compute: Callable[[list[str]], Sequence[list]], fields: str) -> DataFrame:
     """Replace column ``text`` by the columns ``fields`` (a DDL string) computed from it.
 
-    ``compute`` gets the texts of one Arrow batch, null as the empty text, and
-    returns one list of values per field.  The other columns pass through.
+    ``compute`` gets about a megabyte of texts at a time, null as the empty text,
+    and returns one list of values per field.  The other columns pass through.
     """
     ship_library(df.sparkSession)
-    new = _parse_datatype_string(fields)
+    new = StructType.fromDDL(fields)
     kept = [f for f in df.schema.fields if f.name != text]
     types = [to_arrow_type(f.dataType) for f in new.fields]
     names = [f.name for f in kept] + [f.name for f in new.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, text)):
             columns = [batch.column(f.name) for f in kept]
             texts = [t or "" for t in batch.column(text).to_pylist()]
             values = compute(texts)

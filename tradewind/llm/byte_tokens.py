@@ -92,8 +92,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", d
             _CODECS.clear()
             codec = _CODECS[key] = ByteCodec(shared.value)
         if not digests:
-            ids = [codec.encode(t) for t in texts]
-            return ids, [codec.decode(x) for x in ids]
+            pairs = []
+            for t in texts:
+                ids = codec.encode(t)
+                # Arrays take a tenth of the memory of lists of numbers.
+                pairs.append((np.array(ids, np.int32), codec.decode(ids)))
+            return [ids for ids, _ in pairs], [decoded for _, decoded in pairs]
         counts, of_ids, of_bytes = [], [], []
         for text in texts:
             ids = codec.encode(text)
