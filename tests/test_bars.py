@@ -183,3 +183,13 @@ def test_quality_report_counts(spark, day_bars):
     r = bars.bar_quality_report(mb, listings).collect()[0]
     assert (r.raw_rows, r.repeated_rows, r.revised_keys, r.off_grid, r.null_close) == (6, 1, 1, 2, 0)
     assert r.missing_slots == 228 - 3
+
+
+def test_weeks_are_resampled_with_the_other_widths(spark):
+    days = [dt.datetime(2025, 3, d, 9, 15) for d in (3, 7, 10)]  # a Monday, its Friday, the next Monday
+    rows = [("AAA", day, 1.0, 2.0, 0.5, float(day.day), 10.0) for day in days]
+    schema = "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume double"
+    got = bars.resample_many(spark.createDataFrame(rows, schema), ["1d", "1W"])
+    weeks = {(r.time.day, r.close, r.volume) for r in got.where("resolution = '1w'").collect()}
+    assert weeks == {(3, 7.0, 20.0), (10, 10.0, 10.0)}
+    assert got.where("resolution = '1d'").count() == 3

@@ -161,6 +161,17 @@ def test_json_batches_are_bounded_and_complete(spark):
     assert len({r.batch_id for r in receipts}) == len(receipts)
 
 
+def test_receipts_can_be_used_twice_without_sending_again(spark):
+    sent = spark.sparkContext.accumulator(0)
+
+    def send(batch_id, body):
+        sent.add(1)
+        return "ok"
+
+    receipts = rest.export_json_batches(spark.range(0, 50, 1, 2), send, batch_size=10)
+    assert receipts.count() == len(receipts.collect()) == 6 == sent.value
+
+
 # A made-up vendor: 250 records per day, pages of 100, as each envelope type.
 def fake_pages(day, page, page_size, options):
     total = 250

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_frames_match
 from tradewind.operators import bars, events
+from tradewind.plans import events as ev
+from tradewind.plans import loading as ld
 from tradewind.plans import loads
 from tradewind.plans import market as mk
+from tradewind.plans import marketing as ads
 from tradewind.plans.marketing import current_conversion_rows
 from tradewind.sources import windows
 
@@ -19,25 +23,40 @@ def _tables(spark, root):
     return spark.read.parquet(f"{root}/minute_bars.parquet"), spark.read.parquet(f"{root}/listings.parquet")
 
 
-def test_price_run_replay_resumes_and_equals_final_state(spark, data_root, scratch_dir):
+def _fail_at_commit(monkeypatch, number):
+    """Make the replay fail when it is about to commit its step ``number``."""
+    commit, steps = loads.ReplayState.commit, []
+
+    def failing(self, step):
+        steps.append(step)
+        if len(steps) == number:
+            raise ConnectionError("stopped")
+        commit(self, step)
+
+    monkeypatch.setattr(loads.ReplayState, "commit", failing)
+
+
+def test_price_run_replay_resumes_and_equals_final_state(spark, data_root, scratch_dir, monkeypatch):
     root = str(data_root / "sf0.001")
     mb, li = _tables(spark, root)
     table, state = os.path.join(scratch_dir, "minutes"), os.path.join(scratch_dir, "state.json")
-    first = loads.replay_price_runs(spark, mb, li, table, state, max_runs=3)
-    assert len(first) == 3
-    rest = loads.replay_price_runs(spark, mb, li, table, state)
     runs = sorted(r[0] for r in mb.select("run_date").distinct().collect())
-    assert first + rest == runs
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        _fail_at_commit(broken, 4)
+        loads.replay_price_runs(spark, mb, li, table, state)
+    assert loads.replay_price_runs(spark, mb, li, table, state) == runs[3:]
     assert loads.replay_price_runs(spark, mb, li, table, state) == []
     got = spark.read.schema(loads.MINUTE_SCHEMA).parquet(table).select(*bars.BAR_COLS).toPandas()
     expected = mk.run_price_backfill_runs(spark, root).toPandas()
     assert_frames_match(got, expected)
 
 
-def test_conversion_page_replay_resumes_after_last_commit(spark, data_root, scratch_dir):
+def test_conversion_page_replay_resumes_after_last_commit(spark, data_root, scratch_dir, monkeypatch):
     recs = spark.read.parquet(str(data_root / "odd" / "payout_records.parquet"))
     table, state = os.path.join(scratch_dir, "conv"), os.path.join(scratch_dir, "pages.json")
-    assert loads.replay_conversion_pages(spark, recs, table, state, pages_per_commit=4, max_commits=2) == 2
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        _fail_at_commit(broken, 3)
+        loads.replay_conversion_pages(spark, recs, table, state, pages_per_commit=4)
     assert loads.ReplayState(spark, state).last() == 8
     loads.replay_conversion_pages(spark, recs, table, state, pages_per_commit=4)
     cols = ["id", "network", "status", "sale_amount", "payout", "updated_at", "fetch_seq"]
@@ -149,3 +168,29 @@ def test_bar_table_files_are_sorted_by_symbol_and_time(spark, data_root, scratch
                 t = pq.read_table(os.path.join(path, d, f)).select(["symbol", "time"]).to_pylist()
                 keys = [(r["symbol"], r["time"]) for r in t]
                 assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("load, batch", [
+    (ld.run_price_load, mk.run_price_load_job),
+    (ld.run_derivative_price_load, mk.run_derivative_price_load_job),
+    (ld.run_event_load, ev.run_event_load_job),
+    (ld.run_event_outbox, ev.run_event_digest),
+    (ld.run_ad_spend_load, ads.run_ad_spend_job),
+    (ld.run_conversion_load, ads.run_conversion_load_job),
+])
+def test_written_tables_hold_what_the_job_computes(spark, data_root, load, batch):
+    for folder in ("sf0.001", "odd"):
+        root = str(data_root / folder)
+        written, computed = load(spark, root), batch(spark, root)
+        assert dict(written.dtypes) == dict(computed.dtypes)
+        assert_frames_match(written.select(computed.columns).toPandas(), computed.toPandas())
+
+
+def test_every_listed_symbol_is_requested(spark, data_root):
+    root = str(data_root / "sf0.01")
+    answers = ld.run_symbol_source(spark, root)
+    listed = {r.symbol for r in spark.read.parquet(f"{root}/listings.parquet").collect()}
+    archived = {r.symbol for r in spark.read.parquet(f"{root}/bar_payloads.parquet").collect()}
+    assert {r.symbol for r in answers.collect()} == listed
+    assert {r.symbol for r in answers.where("status = 'fetched'").collect()} <= archived
+    assert {r.status for r in answers.where(~F.col("symbol").isin(*archived)).collect()} == {"failed"}

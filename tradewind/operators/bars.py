@@ -440,7 +440,7 @@ def resolution_widths(labels: Iterable[str], base_minutes: int = 1) -> list[tupl
     for label in labels:
         key = label.lower()
         width = RESOLUTION_MINUTES.get(key)
-        if width is None or width > 1440 or width % base_minutes:
+        if width is None or width % base_minutes:
             continue
         if key not in [k for k, _ in out]:
             out.append((key, width))
@@ -457,10 +457,16 @@ def resample_many(filled: DataFrame, labels: Iterable[str], base_minutes: int =
     input has one row per ``(symbol, time)`` (as gap filling gives), so a
     base-width bucket holds exactly that row and passes it through unchanged,
     NULL prices included; coarser buckets without any price are dropped.
+    Weekly bars span several dates and are aggregated apart, by Monday weeks.
     """
     widths = resolution_widths(labels, base_minutes)
     if not widths:
         raise ValueError("no usable resolution among the requested labels")
+    weekly = [label for label, width in widths if width > 1440]
+    if weekly:
+        weeks = weekly_bars(filled).select(F.lit(weekly[0]).alias("resolution"), *BAR_COLS)
+        others = [label for label, width in widths if width <= 1440]
+        return resample_many(filled, others, base_minutes).unionByName(weeks) if others else weeks
     src = filled if "date" in filled.columns else filled.withColumn("date", F.to_date("time"))
     spec = F.array(*[F.struct(F.lit(lbl).alias("label"), F.lit(w).alias("width")) for lbl, w in widths])
     width = F.col("_res.width")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import leading_numeric_token
 from tradewind.operators.ranking import ordered_positions
+from tradewind.session import scratch_path
 
 MONEY = "decimal(18,4)"
 DIMENSIONS = ("campaign", "campaign_id", "zone", "geo")
@@ -131,8 +132,13 @@ def with_cutoff(ranked: DataFrame, coverage: float = DEFAULT_COVERAGE, page_size
     the running spend through the page reaches ``coverage`` of it, (b) the
     page's first row has no positive spend, or (c) it was the last page.  Sums
     are exact decimals.  The stop page is a per-day minimum (a mergeable
-    aggregate) joined back by day.
+    aggregate) joined back by day.  The ranked rows are written to scratch
+    space first, for both sides of that join would rank them again.
     """
+    spark = ranked.sparkSession
+    path = scratch_path(spark, "ranked-rows")
+    ranked.write.parquet(path)
+    ranked = spark.read.schema(ranked.schema).parquet(path)
     threshold = F.col("day_total") * F.lit(coverage).cast("decimal(10,6)")
     rank = F.col("rank")
     page_end = (rank % page_size == 0) | (rank == F.col("day_rows"))

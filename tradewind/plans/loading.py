@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators import bars
+from tradewind.operators import bars, events
+from tradewind.plans import loads
 from tradewind.plans.inputs import read_table
 from tradewind.session import scratch_path
 from tradewind.sinks import files, rest
@@ -88,13 +89,88 @@ def run_incremental_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_symbol_source(spark: SparkSession, root: str) -> DataFrame:
-    """Re-request every archived vendor response of the listed symbols, served by the archive."""
+    """Request the history of every listed symbol, served by the archive of responses.
+
+    A symbol is asked for the ranges that the archive has of it; one that the
+    archive lacks is asked for the latest archived range and gives a failure row.
+    """
     archive = read_table(spark, root, "bar_payloads")
-    listed = read_table(spark, root, "listings").select("symbol")
-    requests = archive.select(*vendor.REQUEST_COLS).join(listed, "symbol", "left_semi")
-    return vendor.response_status(vendor.fetch_from_archive(requests, archive))
+    listed = read_table(spark, root, "listings").select("symbol").distinct()
+    asked = archive.select(*vendor.REQUEST_COLS)
+    known = asked.join(listed, "symbol", "left_semi")
+    end, start, kind, resolution = (
+        asked.agg(F.max(F.struct("range_to", "range_from", "kind", "resolution")).alias("last")).select("last.*").first()
+    )
+    absent = listed.join(asked, "symbol", "left_anti").select(
+        "symbol", F.lit(kind).cast("string").alias("kind"), F.lit(resolution).cast("string").alias("resolution"),
+        F.lit(start).cast("bigint").alias("range_from"), F.lit(end).cast("bigint").alias("range_to"),
+    )
+    return vendor.response_status(vendor.fetch_from_archive(known.unionByName(absent), archive))
 
 
 def run_export_json_batches(spark: SparkSession, root: str) -> DataFrame:
     """Send the ad report rows as JSON arrays of at most 1,000 rows; returns the receipts."""
     return rest.export_json_batches(read_table(spark, root, "ad_stats"), rest.count_rows_endpoint, 1000)
+
+
+# ---------------------------------------------------------------------------
+# Whole loads: tables written, then read as their users see them
+# ---------------------------------------------------------------------------
+
+
+def _bar_tables(spark: SparkSession, path: str) -> DataFrame:
+    tables = spark.read.schema(loads.PRICE_SCHEMA).option("basePath", path).parquet(path)
+    return tables.select("resolution", *bars.BAR_COLS)
+
+
+def run_price_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw minutes into bar tables, with a summary of the run beside them; returns the tables."""
+    out = scratch_path(spark, "price-load")
+    minutes, listings = read_table(spark, root, "minute_bars"), read_table(spark, root, "listings")
+    loads.load_price_tables(spark, minutes, listings, f"{out}/bars").write.parquet(f"{out}/summary")
+    return _bar_tables(spark, f"{out}/bars")
+
+
+def run_derivative_price_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the futures minutes into bar tables by contract, with a summary beside them; returns the tables."""
+    out = scratch_path(spark, "futures-load")
+    minutes, listings = read_table(spark, root, "minute_bars"), read_table(spark, root, "listings")
+    loads.load_derivative_price_tables(spark, minutes, listings, f"{out}/bars").write.parquet(f"{out}/summary")
+    return _bar_tables(spark, f"{out}/bars")
+
+
+def run_event_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load corporate events into the event table, digests into an outbox and a summary; returns the event table."""
+    out = scratch_path(spark, "event-load")
+    raw = read_table(spark, root, "corporate_events")
+    loads.load_event_table(spark, raw, f"{out}/events", f"{out}/outbox").write.parquet(f"{out}/summary")
+    schema = "symbol string, timestamp bigint, event string, date date"
+    return spark.read.schema(schema).parquet(f"{out}/events").select("symbol", "timestamp", "date", "event")
+
+
+def run_event_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily event messages to an outbox table; returns what a sender finds there."""
+    outbox = scratch_path(spark, "outbox")
+    events.event_digest(read_table(spark, root, "corporate_events")).write.parquet(outbox)
+    return spark.read.schema("day date, n_events bigint, message string").parquet(outbox)
+
+
+def run_ad_spend_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the top-spending rows and the totals of each day to a new report table; returns the table."""
+    report = scratch_path(spark, "ad-report")
+    loads.append_ad_report(read_table(spark, root, "ad_stats"), report)
+    return spark.read.parquet(report)
+
+
+def run_conversion_load(spark: SparkSession, root: str, load_time: str = "2025-04-01 06:00:00") -> DataFrame:
+    """First load of all conversion records: table, quarantine and load state; returns the table."""
+    out = scratch_path(spark, "conversion-load")
+    records = read_table(spark, root, "payout_records")
+    latest = records.agg(F.max(F.to_date("updated_at"))).first()[0] or dt.date.fromisoformat(load_time[:10])
+    state = windows.LoadState(spark, f"{out}/state")
+    loads.load_conversions(
+        spark, records, f"{out}/table", f"{out}/quarantine", state, "payouts", latest + dt.timedelta(days=1), load_time
+    )
+    return spark.read.parquet(f"{out}/table").select(
+        "id", "network", "adv_order_id", "status", "sale_amount", "payout", "sale_amount_text", "payout_text", "sub1", "updated_at"
+    )

@@ -200,7 +200,6 @@ def replay_price_runs(
     listings: DataFrame,
     table_path: str,
     state_path: str,
-    max_runs: int | None = None,
     offset_seconds: int = EXCHANGE_UTC_OFFSET,
 ) -> list[dt.date]:
     """Apply daily runs in run-date order, each replacing the symbol-days it delivers.
@@ -208,15 +207,12 @@ def replay_price_runs(
     The one-minute table at ``table_path`` is partitioned by ``part_day``.  A
     batch ``(symbol, run_date)`` holding a NULL time is skipped.  After each run
     its date is committed to ``state_path``; a restart resumes with the first
-    run not yet applied.  ``max_runs`` stops early (for scheduling in slices).
-    Returns the runs applied by this call.
+    run not yet applied.  Returns the runs applied by this call.
     """
     state = ReplayState(spark, state_path)
     last = state.last()
     runs = sorted(r[0] for r in minute_bars.select("run_date").distinct().collect())
     todo = [r for r in runs if last is None or r.isoformat() > last]
-    if max_runs is not None:
-        todo = todo[:max_runs]
     gated = bars.quality_gate(minute_bars)
     for run in todo:
         batch = gated.where(F.col("run_date") == F.lit(run))
@@ -236,7 +232,6 @@ def replay_conversion_pages(
     state_path: str,
     page_size: int = 100,
     pages_per_commit: int = 1,
-    max_commits: int | None = None,
 ) -> int:
     """Upsert conversion pages in arrival order, committing after each page (or group of pages).
 
@@ -256,7 +251,7 @@ def replay_conversion_pages(
     sink = KeyedTableSink(table_path, ["id"], order_col="fetch_seq", partition_col="order_month")
     commits = 0
     page = done + 1
-    while page <= n_pages and (max_commits is None or commits < max_commits):
+    while page <= n_pages:
         last_page = min(page + pages_per_commit - 1, n_pages)
         batch = paged.where(F.col("page").between(page, last_page))
         rows = conversions.current_conversions(batch).select(
@@ -322,7 +317,10 @@ def load_conversions(
     """
     first = not state.loaded_once(source)
     ensure_checkpoint_dir(spark)
-    batch = windows.incremental_scan(records, run_date, first).checkpoint(eager=True)
+    batch = windows.incremental_scan(records, run_date, first)
+    if first:  # no later run would read records without a date
+        batch = batch.unionByName(records.where(F.col("updated_at").isNull()))
+    batch = batch.checkpoint(eager=True)
     payout = conversions.first_payout()
     rows = conversions.current_conversions(batch).select(
         "id",
@@ -359,9 +357,13 @@ def load_derivative_price_tables(
     """
     from tradewind.plans.market import derivative_price_tables
 
+    ensure_checkpoint_dir(spark)
     new = derivative_price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
+    new = new.checkpoint(eager=True)  # the slices and the tables both come from it
     slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    written = _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA)
+    written = _replace_slices_in(
+        spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True
+    )
     return written.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("contracts"))
 
 

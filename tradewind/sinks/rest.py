@@ -2,20 +2,21 @@
 
 Rows are encoded as JSON on the JVM side (``to_json``); each task then groups
 its rows into arrays of at most ``batch_size`` and hands each array to the
-injected transport.  Task retries resend batches, so delivery is at least
-once; every receipt carries a deterministic batch id the endpoint can use to
-discard repeats.
+injected transport.  All batches are sent in one action and their receipts are
+stored, so using the receipts sends nothing again.  A retried task resends its
+batches; they keep their ids, by which the endpoint can discard repeats.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.session import ship_library
+from tradewind.session import scratch_path, ship_library
 
 RECEIPT_SCHEMA = "batch_id string, rows int, status string, response string"
 DEFAULT_BATCH_SIZE = 1000
@@ -27,13 +28,15 @@ def export_json_batches(df: DataFrame, send: Sender, batch_size: int = DEFAULT_B
     """Send ``df`` as JSON arrays of at most ``batch_size`` rows; returns one receipt per batch.
 
     ``send(batch_id, json_array_text)`` returns the endpoint's response text; a
-    raised error becomes a ``failed`` receipt.  Batch ids are
-    ``<partition>-<n>`` over a fixed row order, so a retried task reuses them.
+    raised error becomes a ``failed`` receipt.  A batch id names the task, the
+    batch within it and a digest of its rows, which each task sends in the order
+    of their text, so a retried task reuses the ids.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
     ship_library(df.sparkSession)
     encoded = df.select(F.spark_partition_id().alias("_part"), F.to_json(F.struct(*df.columns)).alias("_json"))
+    encoded = encoded.sortWithinPartitions("_json")
 
     def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffer: list[str] = []
@@ -45,8 +48,8 @@ def export_json_batches(df: DataFrame, send: Sender, batch_size: int = DEFAULT_B
             nonlocal buffer, n
             if not buffer:
                 return
-            batch_id = f"{part}-{n}"
             body = "[" + ",".join(buffer) + "]"
+            batch_id = f"{part}-{n}-{hashlib.sha256(body.encode()).hexdigest()[:16]}"
             try:
                 receipts.append((batch_id, len(buffer), "sent", send(batch_id, body)))
             except Exception as exc:  # reported in the receipt
@@ -64,7 +67,9 @@ def export_json_batches(df: DataFrame, send: Sender, batch_size: int = DEFAULT_B
         if receipts:
             yield pd.DataFrame(receipts, columns=["batch_id", "rows", "status", "response"])
 
-    return encoded.mapInPandas(send_batches, RECEIPT_SCHEMA)
+    path = scratch_path(df.sparkSession, "receipts")
+    encoded.mapInPandas(send_batches, RECEIPT_SCHEMA).write.parquet(path)
+    return df.sparkSession.read.schema(RECEIPT_SCHEMA).parquet(path)
 
 
 def count_rows_endpoint(batch_id: str, body: str) -> str:
@@ -72,22 +77,3 @@ def count_rows_endpoint(batch_id: str, body: str) -> str:
     import json
 
     return str(len(json.loads(body)))
-
-
-class FolderEndpoint:
-    """A stand-in REST table for single-machine use: each batch becomes a file named by its batch id.
-
-    Writing the same batch id twice overwrites the file, so resent batches do
-    not duplicate rows.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, batch_id: str, body: str) -> str:
-        import os
-
-        os.makedirs(self.folder, exist_ok=True)
-        with open(f"{self.folder}/{batch_id}.json", "w", encoding="utf-8") as fh:
-            fh.write(body)
-        return "stored"
