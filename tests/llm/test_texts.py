@@ -106,6 +106,27 @@ def test_main_text_keeps_the_article_only(article, text):
     assert main_text.main_text(PAGE % article) == text
 
 
+LONG = "<h2>Part</h2>" + "<p>%s</p>" % ("some words of the article " * 8).strip() * 3
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ("<div class='content has-sidebar'>", "</div>"),
+        ("<div class='no-sidebar'><div id=nav-open>", "</div></div>"),
+        ("<div class='page-widget'>", "</div>"),
+        ("<form action=/page>", "</form>"),
+        ("<div class='sidebar-layout'><article>", "</article></div>"),
+    ],
+)
+def test_main_text_keeps_an_article_inside_marked_layout(start, end):
+    beside = "<div class=sidebar><p>Words beside the article</p></div><div class=comments><p>%s</p></div>" % ("A reader's words. " * 90)
+    text = " ".join(re.sub("<[^>]+>", " ", LONG).split())
+    assert main_text.main_text(PAGE % (start + LONG + end)) == text
+    assert main_text.main_text(PAGE % (start + LONG + "<div class=ad>Buy this</div>" + end)) == text
+    assert main_text.main_text(PAGE % ("<div class=has-menu><h1>Title</h1>" + LONG + beside + "</div>")) == "Title " + text
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain words only", "<p>open <b>never closed", "<div>" * 20_000 + "deep", "</p></div>x &lt; y"]
     df = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(pages)], "page_id long, html string, other string")

@@ -5,7 +5,9 @@ the share of them that are link text.  The element whose children's densities
 have the largest sum holds the article; the smallest density on its path to the
 body is the threshold that text outside it must reach.  Elements that say by
 their name, role or class that they are not part of an article (menus, footers,
-adverts, forms, reader comments and so on) are left out beforehand.
+adverts, forms, reader comments and so on) are left out beforehand, unless they
+are the page's layout: a form or a marked element around the article or around
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -27,13 +29,13 @@ INLINE = frozenset(
 HEAD_ONLY = frozenset("base link meta noscript script style template title".split())
 # Elements that never hold article text.
 NOT_ARTICLE = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea datalist dialog menu "
+    "head title script style noscript template nav footer aside button select textarea datalist dialog menu "
     "search svg iframe object audio video canvas".split()
 )
 ARTICLE = frozenset(["article", "main"])
 ARTICLE_ROLES = frozenset(["article", "main"])
 OTHER_ROLES = frozenset(
-    "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split()
+    "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split()
 )
 # Words of class and id values that mark the same kinds of elements.
 MARKS = frozenset(
@@ -43,6 +45,12 @@ MARKS = frozenset(
     "share sharing social related recommended widget toolbar pagination pager".split()
 )
 COMMENTS = frozenset("comment comments disqus replies respond".split())
+# Elements with these marks can hold more text than the article beside them.
+WORDY = COMMENTS | frozenset(
+    "cookie cookies consent gdpr notice ad ads adv advert adverts advertisement advertising sponsor sponsored".split()
+)
+# With one of these words a class tells the state of the page around a menu or sidebar: "has-sidebar", "nav-open".
+STATES = frozenset("has no with without open opened closed collapsed expanded enabled disabled".split())
 # An element of the first kind ends when one of the second kind opens inside it.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -59,17 +67,28 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 def _is_other(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element is marked as something other than article text."""
+    """Whether an element never holds article text, whatever is in it."""
     if tag in ("html", "body"):
         return False
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDDEN.search(attrs.get("style") or ""):
         return True
-    words = {w.lower() for k in ("class", "id") for w in WORDS.findall(attrs.get(k) or "")}
     if tag in ARTICLE:
-        return bool(words & COMMENTS)
-    if tag in NOT_ARTICLE or tag == "header" and not in_article:
-        return True
-    return (attrs.get("role") or "").lower() in OTHER_ROLES or bool(words & MARKS)
+        return False
+    return tag in NOT_ARTICLE or tag == "header" and not in_article or (attrs.get("role") or "").lower() in OTHER_ROLES
+
+
+def _marks(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The words by which an element is marked as something other than article text, if it isn't layout."""
+    if tag in ("html", "body"):
+        return set()
+    found = set()
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = {w.lower() for w in WORDS.findall(name)}
+        if not words & STATES:
+            found |= words & (COMMENTS if tag in ARTICLE else MARKS)
+    if tag == "form" or tag not in ARTICLE and (attrs.get("role") or "").lower() == "form":
+        found.add("form")
+    return found
 
 
 class _Page(HTMLParser):
@@ -78,6 +97,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.other = ["html"], [-1], [False]
+        self.marks: dict[int, set[str]] = {}
         self.pieces: list[tuple[int, str]] = []
         self.open, self.counts = [0], Counter()
 
@@ -109,7 +129,10 @@ class _Page(HTMLParser):
         in_article = bool(self.counts["article"] or self.counts["main"])
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.other.append(_is_other(tag, dict(attrs), in_article))
+        named = dict(attrs)
+        self.other.append(_is_other(tag, named, in_article))
+        if marks := _marks(tag, named):
+            self.marks[len(self.tags) - 1] = marks
         self.open.append(len(self.tags) - 1)
         self.counts[tag] += 1
 
@@ -132,6 +155,39 @@ class _Page(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
+def _dropped(page: _Page, body: int) -> list[bool]:
+    """Which elements are left out: those that never hold article text, and marked ones that aren't layout."""
+    n = len(page.tags)
+    dropped, in_link = page.other[:], [False] * n
+    for i in range(1, n):
+        up = page.parents[i]
+        dropped[i] |= dropped[up]
+        in_link[i] = in_link[up] or page.tags[i] == "a"
+    if not page.marks:
+        return dropped
+    size, titled = [0] * n, [t == "h1" for t in page.tags]
+    for i, text in page.pieces:
+        if not dropped[i] and not in_link[i]:
+            size[i] += len(text.strip())
+    for i in range(n - 1, 0, -1):
+        size[page.parents[i]] += size[i]
+        titled[page.parents[i]] |= titled[i]
+    articles = [i for i in range(n) if page.tags[i] in ARTICLE and size[i] and i not in page.marks]
+    around = set()
+    if articles:
+        i = max(articles, key=lambda i: (size[i], -i))
+        while i > 0:
+            i = page.parents[i]
+            around.add(i)
+    for i in range(1, n):
+        if i in page.marks and i not in around:
+            # A long advert beside a short article has no title of the page in it.
+            titled_only = bool(articles or page.marks[i] & WORDY)
+            dropped[i] |= 2 * size[i] <= size[body] or titled_only and not titled[i]
+        dropped[i] |= dropped[page.parents[i]]
+    return dropped
+
+
 def _densities(page: _Page, dropped: list[bool], body: int) -> tuple[list[float], list[float]]:
     """Each block's composite density, and the sum of its child blocks' densities."""
     n = len(page.tags)
@@ -175,15 +231,8 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     n = len(page.tags)
-    # A form that wraps the article is page layout.
-    holds_article = [t in ARTICLE for t in page.tags]
-    for i in range(n - 1, 0, -1):
-        holds_article[page.parents[i]] |= holds_article[i]
-    dropped = [False] * n
-    for i in range(1, n):
-        layout = page.tags[i] == "form" and holds_article[i]
-        dropped[i] = dropped[page.parents[i]] or page.other[i] and not layout
     body = next((i for i, t in enumerate(page.tags) if t == "body"), 0)
+    dropped = _dropped(page, body)
     density, sums = _densities(page, dropped, body)
     best = max(range(n), key=lambda i: (sums[i], density[i], -i))
     path = [best]
