@@ -127,6 +127,17 @@ def test_main_text_keeps_an_article_inside_marked_layout(start, end):
     assert main_text.main_text(PAGE % ("<div class=has-menu><h1>Title</h1>" + LONG + beside + "</div>")) == "Title " + text
 
 
+def test_main_text_takes_dense_text_outside_the_densest_article_tag():
+    def part(word, n, size):
+        return "".join(f"<p>{' '.join([word] * size)}</p>" for _ in range(n))
+
+    teaser = "<article><h3><a href=/x>Another story that is told elsewhere</a></h3><p>In short</p></article>"
+    parts = [("one", 30, 40), ("two", 20, 30), ("three", 9, 25), ("beside", 2, 60)]
+    one, two, three, beside = (part(*p) for p in parts)
+    page = PAGE % f"<div><article>{one}</article><article>{two}</article><article>{three}</article>{beside}{teaser}</div>"
+    assert main_text.main_text(page).split() == [word for word, n, size in parts for _ in range(n * size)]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain words only", "<p>open <b>never closed", "<div>" * 20_000 + "deep", "</p></div>x &lt; y"]
     df = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(pages)], "page_id long, html string, other string")

@@ -3,7 +3,9 @@
 Every element of the page gets a density, its characters per tag, lowered by
 the share of them that are link text.  The element whose children's densities
 have the largest sum holds the article; the smallest density on its path to the
-body is the threshold that text outside it must reach.  Elements that say by
+body is the threshold that text outside it must reach.  An article tag only adds
+text: all of it belongs to the article if the densest element lies in it, and
+one elsewhere needs half the threshold.  Elements that say by
 their name, role or class that they are not part of an article (menus, footers,
 adverts, forms, reader comments and so on) are left out beforehand, unless they
 are the page's layout: a form or a marked element around the article or around
@@ -239,20 +241,21 @@ def main_text(html: str) -> str:
     while path[-1] not in (body, 0):
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
-    article = next((i for i in reversed(path) if page.tags[i] in ARTICLE), None)
+    article = next((i for i in reversed(path) if page.tags[i] in ARTICLE), best)
     on_path = set(path)
     keep = [False] * n
     for i in range(n):
         if not dropped[i]:
-            keep[i] = i > 0 and keep[page.parents[i]] or i == (best if article is None else article)
-            if article is None and i not in on_path and page.tags[i] not in INLINE:
-                heading = page.tags[i] in ("h1", "h2")
-                keep[i] = keep[i] or density[i] > 0 and (heading or density[i] >= threshold)
-            elif article is None and page.parents[i] in on_path and page.tags[i] in INLINE and page.tags[i] != "a":
+            keep[i] = i > 0 and keep[page.parents[i]] or i == article
+            if i not in on_path and page.tags[i] not in INLINE:
+                # Outside an article tag, a second-level heading is as likely that of a list of other pages.
+                heading = page.tags[i] == "h1" or page.tags[i] == "h2" and page.tags[article] not in ARTICLE
+                least = threshold / 2 if page.tags[i] in ARTICLE else threshold
+                keep[i] = keep[i] or density[i] > 0 and (heading or density[i] >= least)
+            elif page.parents[i] in on_path and page.tags[i] in INLINE and page.tags[i] != "a":
                 keep[i] = True
-    if article is None:
-        for i in path:
-            keep[i] = True  # text that stands directly in the elements around the article
+    for i in path:
+        keep[i] = True  # text that stands directly in the elements around the article
     return " ".join("".join(text for i, text in page.pieces if keep[i] or text == " ").split())
 
 
