@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm import byte_tokens, exact_dedup, jaccard_join, language, mixing
@@ -18,34 +18,55 @@ from tradewind.llm.batches import stored
 from tradewind.llm.queries import TOKEN_RANKS
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't in ``rejected``, a stored list that is small next to their texts."""
-    return docs.join(stored(rejected.select("doc_id").where("doc_id IS NOT NULL"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+KEY = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays: ids may repeat or be null."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose number isn't in ``rejected``, a stored list that is small next to their texts."""
+    return rows.join(stored(rejected.select(KEY), "rejected"), KEY, "left_anti").drop(KEY)
+
+
+def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """The numbers of all rows in ``groups`` (number, group) but the ``chosen`` one of each group."""
+    members = stored(rows.select(KEY, "doc_id").join(groups.toDF(KEY, "group"), KEY), "group-members")
+    return members.join(members.groupBy("group").agg(chosen.alias("chosen")).select(f"chosen.{KEY}"), KEY, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told: those without a letter."""
-    model = language.fit_language_model(docs)
-    found = language.identify_language(docs.select("doc_id", "text"), model)
-    return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    rows = _numbered(docs)
+    model = language.fit_language_model(rows)
+    found = language.identify_language(rows.select(KEY, "text"), model)
+    return _without(rows, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one of several documents with the same text."""
-    return _without(docs, exact_dedup.deduplicate_texts(docs).where("NOT kept"))
+    """Keep one of several documents with the same text, that with the largest id."""
+    rows = _numbered(docs)
+    copies = exact_dedup.deduplicate_texts(rows, KEY).where("group_size > 1").select("doc_id", "keep_id")
+    return _without(rows, _all_but_one(rows, copies, F.max(F.struct("doc_id", KEY))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
-    return _without(docs, jaccard_join.join_similar(docs).where("doc_id != class_id"))
+    rows = _numbered(docs)
+    similar = jaccard_join.join_similar(rows, KEY).where("n_links > 0").select("doc_id", "class_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", KEY))
+    return _without(rows, _all_but_one(rows, similar, smallest))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    mixed = mixing.mix_sources(docs).where("plays != 1").select(F.col("doc_id").alias("id"), "plays").distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    numbered = _numbered(docs)
+    mixed = mixing.mix_sources(numbered, KEY, draw_by="doc_id").where("plays != 1").select(F.col("doc_id").alias(KEY), "plays")
+    rows = numbered.select(KEY, F.struct(*docs.columns).alias("row"))
     repeats = F.array_repeat("row", F.coalesce("plays", F.lit(1)))
-    return rows.join(stored(mixed, "plays"), "id", "left").select(F.explode(repeats).alias("row")).select("row.*")
+    return rows.join(stored(mixed, "plays"), KEY, "left").select(F.explode(repeats).alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -21,3 +21,19 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark):
     assert kept[3] <= kept[2] and kept[4] == kept[3]
     assert all(r.whole and len(r.ids) == r.n_tokens for r in docs.collect())
     assert [name for name, _ in pipeline.STAGES] == ["language", "exact copies", "near copies", "source mix", "tokens"]
+
+
+def test_stages_decide_by_row_where_ids_repeat_or_are_null(spark):
+    def text(word):
+        return " ".join(f"{word}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+
+    def after(stage, rows):
+        docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str)
+
+    one, two, near = text("one"), text("two"), text("one") + " tail"
+    assert after(pipeline.keep_known_languages, [(1, one), (1, "12"), (None, "34"), (None, two)]) == [(1, one), (None, two)]
+    assert after(pipeline.drop_copies, [(1, one), (1, one), (1, two), (2, one), (2, one), (None, one)]) == [(1, two), (2, one)]
+    assert after(pipeline.drop_near_copies, [(1, one), (1, one), (1, two), (2, near), (None, near)]) == [(1, one), (1, two)]
+    mixed = after(pipeline.mix, [(7, one), (7, two), (7, "")] + [(i, one) for i in range(5)])
+    assert len(mixed) <= 8 * 3 and mixed.count((7, "")) == 1 and max(map(mixed.count, mixed)) <= 3

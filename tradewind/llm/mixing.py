@@ -62,6 +62,7 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     max_plays: int = MAX_PLAYS,
     seed: int = 0,
+    draw_by: str | None = None,
 ) -> DataFrame:
     """Say for every document how often the mix takes it.
 
@@ -70,15 +71,15 @@ def mix_sources(
     ``plays``), one row per input row.  A null text has no words; null is a
     source of its own.  Documents without words are played once, for they use
     none of the budget.  Documents are taken whole, so a source may miss its
-    target by about its longest document.  The order depends only on ids and
-    ``seed``: reruns agree.
+    target by about its longest document.  The order depends only on ids (or the
+    values of column ``draw_by``) and ``seed``: reruns agree.
     """
     sized = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(doc_id)).alias("draw"),
+            F.xxhash64(F.lit(seed), F.col(draw_by or doc_id)).alias("draw"),
         ),
         "document-sizes",
     )
