@@ -72,9 +72,9 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS))
-    rows = docs.select("doc_id", "lang", "source", F.octet_length("text").alias("n_bytes"), "text")
+    rows = docs.select("doc_id", "lang", "source", exact_dedup.sha256_of(F.coalesce("text", F.lit(""))).alias("digest"), "text")
     encoded = byte_tokens.encode_texts(rows, ranks)
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.coalesce("n_bytes", F.lit(0)) == F.octet_length("decoded")).alias("whole"))
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("digest") == exact_dedup.sha256_of(F.col("decoded"))).alias("whole"))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The stages on a small corpus made for this test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -37,3 +39,16 @@ def test_stages_decide_by_row_where_ids_repeat_or_are_null(spark):
     assert after(pipeline.drop_near_copies, [(1, one), (1, one), (1, two), (2, near), (None, near)]) == [(1, one), (1, two)]
     mixed = after(pipeline.mix, [(7, one), (7, two), (7, "")] + [(i, one) for i in range(5)])
     assert len(mixed) <= 8 * 3 and mixed.count((7, "")) == 1 and max(map(mixed.count, mixed)) <= 3
+
+
+def test_a_wrong_decoding_of_equal_length_is_not_whole(spark, monkeypatch):
+    encode = pipeline.byte_tokens.encode_texts
+
+    def swapped(docs, ranks):
+        return encode(docs, ranks).withColumn("decoded", F.encode(F.translate(F.decode("decoded", "utf-8"), "ab", "ba"), "utf-8"))
+
+    rows = [(1, "a b", "en", "s"), (2, "c d é", "en", "s"), (3, None, "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id: r.whole for r in pipeline.tokenize(spark, docs, "").collect()} == {1: True, 2: True, 3: True}
+    monkeypatch.setattr(pipeline.byte_tokens, "encode_texts", swapped)
+    assert {r.doc_id: r.whole for r in pipeline.tokenize(spark, docs, "").collect()} == {1: False, 2: True, 3: True}
