@@ -224,3 +224,10 @@ def test_language_of_odd_texts(spark):
     assert got[3][0] == "en" and got[4][0] == "de" and got[5][0] in model.languages and got[5][1] < 0.6
     nothing = language.fit_language_model(known.where("false"))
     assert language.identify_language(rows(spark, ["word"]).select("doc_id", "text"), nothing).first().lang_pred == "und"
+
+
+def test_language_model_knows_rare_words_of_a_large_vocabulary(spark):
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(70_000)]
+    docs = spark.createDataFrame([(" ".join(words[i::70]), "en" if i else "de") for i in range(70)], "text string, lang string")
+    model = language.fit_language_model(docs)
+    assert len(model.words) == len(words) and all(model.words.get(w) is not None for w in words)

@@ -23,35 +23,50 @@ LONGEST_GRAM = 4
 MAX_REMEMBERED = 200_000
 
 
+@dataclass
+class Terms:
+    """A row of values for each term, in one array: that takes far less memory than a tuple for each."""
+
+    places: dict[str, int] = field(default_factory=dict)
+    values: np.ndarray | None = None
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def get(self, term: str) -> np.ndarray | None:
+        place = self.places.get(term)
+        return None if place is None else self.values[place]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language of words and, by length, of character n-grams."""
 
     languages: list[str]
-    words: dict[str, tuple[float, ...]] = field(default_factory=dict)
-    grams: dict[str, tuple[float, ...]] = field(default_factory=dict)
+    words: Terms = field(default_factory=Terms)
+    grams: Terms = field(default_factory=Terms)
 
-    def of_word(self, word: str) -> tuple[float, ...]:
+    def of_word(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
             return known
         marked = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             found = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
             if found:
-                return tuple(np.mean(found, axis=0).tolist())
-        return (0.0,) * len(self.languages)
+                return np.mean(found, axis=0)
+        return np.zeros(len(self.languages), np.float32)
 
 
-def _log_frequencies(counts: list, languages: list[str]) -> dict[str, tuple[float, ...]]:
+def _log_frequencies(counts: list, languages: list[str]) -> Terms:
     """Rows (term, language, count) as each term's log frequency per language, add-half smoothed."""
-    place = {name: i for i, name in enumerate(languages)}
-    table: dict[str, np.ndarray] = {}
+    column = {name: i for i, name in enumerate(languages)}
+    places: dict[str, int] = {}
+    for term, _, _ in counts:
+        places.setdefault(term, len(places))
+    table = np.full((len(places), len(languages)), 0.5)
     for term, language, count in counts:
-        table.setdefault(term, np.full(len(languages), 0.5))[place[language]] += count
-    if not table:
-        return {}
-    totals = np.sum(list(table.values()), axis=0)
-    return {term: tuple(np.log(row / totals).tolist()) for term, row in table.items()}
+        table[places[term], column[language]] += count
+    return Terms(places, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
 def fit_language_model(
@@ -59,7 +74,7 @@ def fit_language_model(
     text: str = "text",
     lang: str = "lang",
     rows_per_language: int = 5_000,
-    max_terms: int = 50_000,
+    max_terms: int = 100_000,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from texts with a known language.
 
