@@ -63,7 +63,7 @@ CONTEXT_BONUS = 0.3
 _BLOCK = 256
 
 
-def _starts(sizes: Column) -> Column:
+def match_starts(sizes: Column) -> Column:
     """For each element, the sum of those before it.
 
     Sums run inside blocks of elements, on top of the sums of earlier blocks,
@@ -158,7 +158,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
     def spans(i: int, kind: Kind) -> Column:
         matches, gaps = F.col(f"m{i}"), F.slice(F.col(f"g{i}"), F.lit(1), F.size(f"m{i}"))
         sizes = F.zip_with(matches, gaps, lambda m, g: F.length(m) + g["size"])
-        parts = F.arrays_zip(matches.alias("match"), gaps.alias("gap"), _starts(sizes).alias("at"))
+        parts = F.arrays_zip(matches.alias("match"), gaps.alias("gap"), match_starts(sizes).alias("at"))
 
         def span(p: Column) -> Column:
             near = F.regexp_like(p["gap"]["before"], F.lit(rf"\b(?:{kind.context})\b"))

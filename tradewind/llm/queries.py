@@ -16,9 +16,11 @@ from tradewind.llm import (
     main_text,
     mixing,
     personal_data,
+    secret_scan,
     toxicity,
     vector_search,
 )
+from tradewind.session import scratch_path
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 MAX_LABELS = 20_000
@@ -56,6 +58,22 @@ def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by kind, the places found and a digest of the basic kinds' places."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.scan_versions(docs, scratch_path(spark, "secret-ledger"), "doc_id", "text")
+    kinds = ("assign", "access", "hex")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(of, kinds), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def run_language(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, root, "documents")
