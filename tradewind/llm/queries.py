@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm import (
     byte_tokens,
+    collocations,
     exact_dedup,
     jaccard_join,
     language,
@@ -118,6 +119,11 @@ def run_mixing(spark: SparkSession, root: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "plays")
 
 
+def run_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.mine_collocations(_table(spark, root, "documents").select("lang", "text"))
+
+
 def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licences named in every document."""
     found = license_scan.scan_licenses(_table(spark, root, "documents").select("doc_id", "text"))
