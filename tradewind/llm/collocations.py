@@ -7,9 +7,10 @@ least as often as the whole phrase.  So once enough phrases of a language score
 higher than that bound for every first word left, its list is settled, and the
 commonest words need no expansion.
 
-Texts are read once for each length.  A filter of fixed size tells which
-phrases to count; it may let others through, but loses none, and the counts are
-made per phrase text and are exact.
+Texts are read once for each length, to sift out the hashes of phrases that are
+frequent enough, and once more to count these by their text.  A filter of fixed
+size tells which phrases to look at; it may let others through, but loses none,
+and the final counts are exact.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tradewind.session import ship_library
 LONGEST = 5
 FILTER_BITS = 1 << 26
 TEXT_AT_ONCE = 4 << 20
-COUNTS = "lang string, phrase string, size int, hash long, n long, left_lo long, left_hi long, right_lo long, right_hi long"
+COUNTS = "lang string, size int, phrase string, hash long, n long, left_lo long, left_hi long, right_lo long, right_hi long"
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _KIND = np.zeros(256, np.uint8)  # 0 in a word, 1 between words, 2 between pieces
@@ -81,23 +82,28 @@ class Words:
         """Whether the phrase of ``size`` words from each word on lies in one piece."""
         return self.piece[: self.count - size + 1] == self.piece[size - 1 :]
 
-    def tally(self, size: int, wanted: np.ndarray) -> tuple[list[str], list[np.ndarray]]:
-        """Count equal phrases among those that start at ``wanted``, with the range of the words beside them."""
+    def grouped(self, size: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Equal phrases among those that start at ``wanted``: hash, count, where the groups start, all their places."""
         found = self.phrases(size)[wanted]
-        order = np.argsort(found, kind="stable")
-        found, at = found[order], wanted[order]
+        order = np.argsort(found)
+        found = found[order]
         new = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+        return found[new].view(np.int64), np.diff(np.append(new, len(found))), new, wanted[order]
+
+    def tally(self, size: int, wanted: np.ndarray) -> list[list | np.ndarray]:
+        """Text, hash and count of the phrases that start at ``wanted``, with the range of the words beside them."""
+        found, counts, new, at = self.grouped(size, wanted)
         texts = [b" ".join(self.text[self.start[i] : self.end[i + size - 1]].split()).decode("utf-8", "replace") for i in at[new]]
+        if size == 1:
+            return [texts, found, counts, *[np.zeros(len(new), np.int64)] * 4]
 
         def beside(step: int) -> np.ndarray:
             other = np.clip(at + step, 0, self.count - 1)
             same = (self.piece[other] == self.piece[at]) & (other == at + step)
             return np.where(same, self.word[other], np.uint64(0)).view(np.int64)
 
-        left, right = beside(-1), beside(size)
-        counts = np.diff(np.concatenate((new, [len(found)])))
-        ranges = [f.reduceat(side, new) for side in (left, right) for f in (np.minimum, np.maximum)]
-        return texts, [found[new].view(np.int64), counts, *ranges]
+        ranges = [f.reduceat(side, new) for side in (beside(-1), beside(size)) for f in (np.minimum, np.maximum)]
+        return [texts, found, counts, *ranges]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -132,44 +138,46 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def _count(docs: DataFrame, sizes: range, known: np.ndarray | None, words: np.ndarray | None, least: int) -> DataFrame:
-    """Phrases of ``sizes`` words that occur ``least`` times or more.
+def _sift(docs: DataFrame, size: int, known: np.ndarray, words: np.ndarray, least: int) -> DataFrame:
+    """Hashes of phrases of ``size`` words that occur ``least`` times and extend one in ``known`` by one in ``words``.
 
-    With ``words``, only phrases are counted that extend one in ``known`` by a
-    word in ``words``; without it, only those that are in ``known`` themselves.
+    With each come the hashes of what it ends in: its last 2, 3 and 4 words.
     """
+    ends = range(2, LONGEST)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in _texts(batches):
+            if text.count < size:
+                continue
+            wanted = text.whole(size)
+            wanted &= _has(known, text.phrases(size - 1)[: len(wanted)]) & _has(words, text.phrases(1)[size - 1 :])
+            if not wanted.any():
+                continue
+            found, counts, new, at = text.grouped(size, np.flatnonzero(wanted))
+            last = [text.phrases(e)[at[new] + size - e].view(np.int64) if e < size else None for e in ends]
+            columns = [pa.array(found), pa.array(counts), *(pa.nulls(len(new), pa.int64()) if x is None else pa.array(x) for x in last)]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", *(f"last{e}" for e in ends)])
+
+    found = docs.mapInArrow(run, "hash long, n long, " + ", ".join(f"last{e} long" for e in ends)).groupBy("hash")
+    return found.agg(F.sum("n").alias("n"), *(F.max(f"last{e}").alias(f"last{e}") for e in ends)).where(F.col("n") >= least)
+
+
+def _count(docs: DataFrame, sizes: range, known: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Phrases of ``sizes`` words, of those in ``known`` if given, that occur ``least`` times or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in COUNTS.split(", ")]
         for lang, text in _texts(batches):
             for size in (s for s in sizes if s <= text.count):
-                wanted = text.whole(size)
-                if words is not None:
-                    wanted &= _has(known, text.phrases(size - 1)[: len(wanted)]) & _has(words, text.phrases(1)[size - 1 :])
-                elif known is not None:
-                    wanted &= _has(known, text.phrases(size))
-                wanted = np.flatnonzero(wanted)
-                if len(wanted):
-                    phrases, numbers = text.tally(size, wanted)
-                    fixed = [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(np.full(len(phrases), size, np.int32))]
-                    yield pa.RecordBatch.from_arrays([*fixed, *map(pa.array, numbers)], names)
-
-    found = docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "size", "hash")
-    return found.agg(
-        F.sum("n").alias("n"), *(f(f"{side}_{end}").alias(f"{side}_{end}") for side in ("left", "right") for f, end in ((F.min, "lo"), (F.max, "hi")))
-    ).where(F.col("n") >= least)
-
-
-def _parts_of(phrases: DataFrame) -> DataFrame:
-    """Hashes of all shorter phrases inside ``phrases``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in _texts(batches):
-            for size in range(2, min(LONGEST, text.count + 1)):
-                found = np.unique(text.phrases(size)[text.whole(size)])
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+                wanted = text.whole(size) if known is None else text.whole(size) & _has(known, text.phrases(size))
+                if wanted.any():
+                    columns = list(map(pa.array, text.tally(size, np.flatnonzero(wanted))))
+                    n = len(columns[0])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * n), pa.array(np.full(n, size, np.int32)), *columns], names)
 
-    return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(run, "hash long")
+    found = docs.mapInArrow(run, COUNTS).groupBy("lang", "size", "phrase", "hash")
+    ranges = [f(f"{side}_{end}").alias(f"{side}_{end}") for side in ("left", "right") for f, end in ((F.min, "lo"), (F.max, "hi"))]
+    return found.agg(F.sum("n").alias("n"), *ranges).where(F.col("n") >= least)
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -227,7 +235,7 @@ def mine_collocations(docs: DataFrame, top: int = 2000, least: int = 100, first_
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    every = stored(_count(docs, range(1, 2), None, None, 0), "word-counts")
+    every = stored(_count(docs, range(1, 2)).select("lang", "phrase", "hash", "n"), "word-counts")
     totals = stored(every.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
     words = stored(every.where(F.col("n") >= least), "frequent-words")
     known_words = _filter_of(words)
@@ -238,15 +246,17 @@ def mine_collocations(docs: DataFrame, top: int = 2000, least: int = 100, first_
         level = words.join(limits, "lang").where((F.col("n") > F.col("low")) & (F.col("n") <= F.col("high"))).select(words.columns)
         level = stored(level, "first-words")
         unsettled = docs.where(F.col("lang").isin([r.lang for r in level.select("lang").distinct().collect()]))
-        grown = []
+        sifted = []
         for size in range(2, LONGEST + 1):
-            level = stored(_count(unsettled, range(size, size + 1), _filter_of(level), known_words, least), "longer-phrases")
-            grown.append(level)
-        new = reduce(DataFrame.unionByName, grown)
+            level = stored(_sift(unsettled, size, _filter_of(level), known_words, least), "longer-phrases")
+            sifted.append(level)
+        grown = reduce(DataFrame.unionByName, sifted)
+        # What follows a cut may start with a word that isn't expanded: it is counted, but no candidate.
+        hashes = grown.select(F.explode(F.array("hash", *(f"last{e}" for e in range(2, LONGEST)))).alias("hash")).where("hash IS NOT NULL")
+        counted = stored(_count(unsettled, range(2, LONGEST + 1), _filter_of(hashes), least), "counted-phrases")
+        new = counted.join(grown.select("hash"), "hash", "left_semi")
         phrases = new if phrases is None else phrases.unionByName(new)
-        # What follows a cut may start with a word that isn't expanded, so it is counted by itself.
-        rests = _count(unsettled, range(2, LONGEST), _filter_of(_parts_of(new.where("size > 2"))), None, least)
-        counts = stored(reduce(DataFrame.union, (t.select("lang", "phrase", "n") for t in (counts, new, rests))).distinct(), "phrase-counts")
+        counts = stored(counts.union(counted.select("lang", "phrase", "n")).distinct(), "phrase-counts")
         best = stored(_best(_scored(phrases.where(_alone()), counts, totals), top), "best-phrases")
 
         # The score to beat only rises, so the words that can still beat it are known now.
