@@ -14,59 +14,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm import byte_tokens, exact_dedup, jaccard_join, language, mixing
-from tradewind.llm.batches import stored
+from tradewind.llm.batches import numbered, stored
 from tradewind.llm.queries import TOKEN_RANKS
 
 
-KEY = "row_key"
+def _key_for(docs: DataFrame) -> str:
+    """A name for the rows' numbers that no column of ``docs`` has."""
+    key = "row_key"
+    while key.lower() in (c.lower() for c in docs.columns):
+        key += "_"
+    return key
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that it stays: ids may repeat or be null."""
-    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered-rows")
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     """Rows whose number isn't in ``rejected``, a stored list that is small next to their texts."""
-    return rows.join(stored(rejected.select(KEY), "rejected"), KEY, "left_anti").drop(KEY)
+    return rows.join(stored(rejected.select(key), "rejected"), key, "left_anti").drop(key)
 
 
-def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+def _all_but_one(rows: DataFrame, key: str, groups: DataFrame, chosen: Column) -> DataFrame:
     """The numbers of all rows in ``groups`` (number, group) but the ``chosen`` one of each group."""
-    members = stored(rows.select(KEY, "doc_id").join(groups.toDF(KEY, "group"), KEY), "group-members")
-    return members.join(members.groupBy("group").agg(chosen.alias("chosen")).select(f"chosen.{KEY}"), KEY, "left_anti")
+    named = groups.toDF(key, "group")
+    members = stored(rows.select(key, F.col("doc_id").alias("id")).join(named, key), "group-members")
+    return members.join(members.groupBy("group").agg(chosen.alias("chosen")).select(f"chosen.{key}"), key, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
-    rows = _numbered(docs)
-    model = language.fit_language_model(rows)
-    found = language.identify_language(rows.select(KEY, "text"), model)
-    return _without(rows, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    """Drop documents without a letter, which have no language, and fill in the language where it is null.
+
+    Languages are learned from the documents that name theirs.  Where none
+    does, the others keep their null.
+    """
+    model = language.fit_language_model(docs)
+    found = language.identify_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    known = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
+    columns = [F.coalesce("row.lang", known).alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]
+    return found.where(known.isNotNull() | F.regexp_like("row.text", F.lit(r"\p{L}"))).select(*columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of several documents with the same text, that with the largest id."""
-    rows = _numbered(docs)
-    copies = exact_dedup.deduplicate_texts(rows, KEY).where("group_size > 1").select("doc_id", "keep_id")
-    return _without(rows, _all_but_one(rows, copies, F.max(F.struct("doc_id", KEY))))
+    key = _key_for(docs)
+    rows = numbered(docs, key)
+    copies = exact_dedup.deduplicate_texts(rows, key).where("group_size > 1").select("doc_id", "keep_id")
+    return _without(rows, key, _all_but_one(rows, key, copies, F.max(F.struct("id", key))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
-    rows = _numbered(docs)
-    similar = jaccard_join.join_similar(rows, KEY).where("n_links > 0").select("doc_id", "class_id")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", KEY))
-    return _without(rows, _all_but_one(rows, similar, smallest))
+    key = _key_for(docs)
+    rows = numbered(docs, key)
+    similar = jaccard_join.join_similar(rows, key).where("n_links > 0").select("doc_id", "class_id")
+    smallest = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", key))
+    return _without(rows, key, _all_but_one(rows, key, similar, smallest))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    numbered = _numbered(docs)
-    mixed = mixing.mix_sources(numbered, KEY, draw_by="doc_id").where("plays != 1").select(F.col("doc_id").alias(KEY), "plays")
-    rows = numbered.select(KEY, F.struct(*docs.columns).alias("row"))
-    repeats = F.array_repeat("row", F.coalesce("plays", F.lit(1)))
-    return rows.join(stored(mixed, "plays"), KEY, "left").select(F.explode(repeats).alias("row")).select("row.*")
+    key = _key_for(docs)
+    rows = numbered(docs, key)
+    mixed = mixing.mix_sources(rows, key, draw_by="doc_id").where("plays != 1").select(F.col("doc_id").alias(key), F.col("plays").alias("times"))
+    listed = rows.select(key, F.struct(*docs.columns).alias("row")).join(stored(mixed, "plays"), key, "left")
+    return listed.select(F.explode(F.array_repeat("row", F.coalesce("times", F.lit(1)))).alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -52,3 +52,48 @@ def test_a_wrong_decoding_of_equal_length_is_not_whole(spark, monkeypatch):
     assert {r.doc_id: r.whole for r in pipeline.tokenize(spark, docs, "").collect()} == {1: True, 2: True, 3: True}
     monkeypatch.setattr(pipeline.byte_tokens, "encode_texts", swapped)
     assert {r.doc_id: r.whole for r in pipeline.tokenize(spark, docs, "").collect()} == {1: False, 2: True, 3: True}
+
+
+def test_languages_are_filled_in_and_unlabelled_tables_kept(spark):
+    rows = [(i, f"the river and the hill {i}", "en") for i in range(5)] + [(i, f"der Fluss und das Tal {i}", "de") for i in range(5, 10)]
+    rows += [(20, "das Tal und der Fluss", None), (21, "12", None), (22, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows[:10]} | {20: "de"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.doc_id, r.lang) for r in pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {(i, None) for i in (*range(10), 20)}
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, row_key string, id int, times int"
+
+
+def test_stored_and_computed_tables_give_the_same_and_no_column_is_lost(spark, scratch_dir):
+    def text(i):
+        return " ".join(f"w{chr(97 + (i * 5 + j * j) % 26)}{chr(97 + (i + j) % 26)}" for j in range(50))
+
+    rows = [(i % 30, text(i % 20) + (" end" if i == 7 else ""), "en", f"s{i % 3}", f"k{i}", i, 9) for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs.repartition(5).write.parquet(f"{scratch_dir}/docs")
+    again = spark.read.parquet(f"{scratch_dir}/docs")
+    for name, stage in pipeline.STAGES[1:4]:
+        computed, read = (sorted((r.doc_id, r.text) for r in stage(spark, d, "").collect()) for d in (docs, again))
+        assert computed == read, name
+        assert stage(spark, again, "").columns == docs.columns
+
+
+def test_row_numbers_of_a_stored_table_are_unique_and_copy_nothing(spark, scratch_dir):
+    spark.range(1_000).repartition(7).write.option("maxRecordsPerFile", 50).parquet(f"{scratch_dir}/t")
+    table = spark.read.parquet(f"{scratch_dir}/t")
+    found = pipeline.numbered(table, "n")
+    assert found.inputFiles() == table.inputFiles()
+    assert found.select("n").distinct().count() == 1_000
+    table.write.mode("append").parquet(f"{scratch_dir}/t")  # file numbers repeat now
+    twice = pipeline.numbered(spark.read.parquet(f"{scratch_dir}/t"), "n")
+    assert twice.select("n").distinct().count() == 2_000
+
+
+def test_stages_take_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _plain_files(df: DataFrame) -> bool:
+    """Whether ``df`` is a table that one Spark job wrote, as the numbers in its file names tell."""
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return False
+    named = [re.search(r"/part-(\d+)-[^/]*-c(\d+)[^/]*$", f) for f in df.inputFiles()]
+    numbers = {(int(m[1]), int(m[2])) for m in named if m}
+    return len(numbers) == len(named) and all(part < 1 << 24 and more < 1 << 7 for part, more in numbers)
+
+
+def numbered(df: DataFrame, key: str) -> DataFrame:
+    """Add column ``key``, a number for each row that stays the same whenever the rows are read again.
+
+    For a stored table it is made of the file's number and the row's place in
+    the file, so that nothing is copied.  Any other input is stored first.
+    """
+    if _plain_files(df):
+        file = F.col("_metadata.file_name")
+        number = F.regexp_extract(file, r"^part-(\d+)-", 1).cast("long") * (1 << 39)
+        number += F.regexp_extract(file, r"-c(\d+)[^-]*$", 1).cast("long") * (1 << 32)
+        return df.select("*", (number + F.col("_metadata.row_index")).alias(key))
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def pieces(batch: pa.RecordBatch, text: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text is a run of its own."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
