@@ -95,8 +95,18 @@ def _rows(pdf: pd.DataFrame, cols):
     return out
 
 
+def _sortable(v):
+    """Text to order rows by: numbers that may differ by rounding sort alike, whole ones (ids, epochs) exactly."""
+    if v is None:
+        return (0, "")
+    if not isinstance(v, (int, float)):
+        return (1, str(v))
+    exact = math.isfinite(v) and abs(v) >= 1e6 and v == int(v)
+    return (1, f"{v:.0f}" if exact else f"{v:.6e}")
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else f"{v:.6e}") for v in row)
+    return tuple(map(_sortable, row))
 
 
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:

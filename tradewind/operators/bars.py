@@ -224,21 +224,34 @@ def _listed_bars(
     return staged.join(ex, "symbol", "inner")
 
 
-def _session_minutes(exchange: Column, sessions: Mapping[str, Sequence[tuple[str, str]]]) -> Column:
-    """Array of the exchange's slot minutes, from a literal map (no join needed)."""
+def _session_minutes(exchange: Column, sessions: Mapping[str, Sequence[tuple[str, str]]], step: int = 1) -> Column:
+    """Array of the exchange's slot minutes, from a literal map (no join needed).
+
+    Slots are ``step`` minutes apart, counted from each session's start; the last one may be shorter.
+    """
     pairs = []
     for ex, ranges in sessions.items():
-        pairs += [F.lit(ex), F.array(*[F.sequence(F.lit(_minutes(a)), F.lit(_minutes(b))) for a, b in ranges])]
+        slots = [F.sequence(F.lit(_minutes(a)), F.lit(_minutes(b)), F.lit(step)) for a, b in ranges]
+        pairs += [F.lit(ex), F.array(*slots)]
     return F.flatten(F.create_map(*pairs)[_checked_exchange(exchange, sessions)])
 
 
-def _grid_for_days(days: DataFrame, sessions: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
+def session_step(
+    exchange: Column, wall: Column, step: int, sessions: Mapping[str, Sequence[tuple[str, str]]] = SESSIONS
+) -> Column:
+    """Start of the ``step`` minutes wide slot that a time in a session lies in; NULL outside the sessions."""
+    minute = F.hour(wall) * 60 + F.minute(wall)
+    slots = F.filter(_session_minutes(exchange, sessions, step), lambda m: m <= minute)
+    return F.when(on_grid(exchange, F.date_trunc("MINUTE", wall), sessions), F.timestamp_add("MINUTE", F.array_max(slots), day_start(wall)))
+
+
+def _grid_for_days(days: DataFrame, sessions: Mapping[str, Sequence[tuple[str, str]]], step: int = 1) -> DataFrame:
     """Expected slots ``(symbol, date, exchange, time)`` for distinct symbol-days."""
     return days.select(
         "symbol",
         "date",
         "exchange",
-        F.explode(_session_minutes(F.col("exchange"), sessions)).alias("_minute"),
+        F.explode(_session_minutes(F.col("exchange"), sessions, step)).alias("_minute"),
     ).select(
         "symbol",
         "date",
@@ -252,10 +265,11 @@ def session_grid(
     listings: DataFrame,
     sessions: Mapping[str, Sequence[tuple[str, str]]] = SESSIONS,
     offset_seconds: int = EXCHANGE_UTC_OFFSET,
+    step: int = 1,
 ) -> DataFrame:
-    """Expected one-minute slots ``(symbol, date, time, exchange)`` for every listed symbol-day with bars."""
+    """Expected slots ``(symbol, date, time, exchange)``, ``step`` minutes apart, for every listed symbol-day with bars."""
     days = _listed_bars(bars, listings, offset_seconds).select("symbol", "date", "exchange").distinct()
-    return _grid_for_days(days, sessions).select("symbol", "date", "time", "exchange")
+    return _grid_for_days(days, sessions, step).select("symbol", "date", "time", "exchange")
 
 
 def latest_deliveries(bars: DataFrame, time_col: str = "timestamp", order_col: str = "seq") -> DataFrame:
@@ -280,6 +294,7 @@ def _staged_minutes(
     sessions: Mapping[str, Sequence[tuple[str, str]]],
     offset_seconds: int,
     exchange: str | None = None,
+    step: int = 1,
 ) -> DataFrame:
     """Grid slots and the latest deliveries in one frame, classified in one window pass.
 
@@ -291,7 +306,7 @@ def _staged_minutes(
     # The days come from the raw rows: they shrink to a few per task before their shuffle,
     # and the minutes aren't de-duplicated and shuffled a second time for them.
     days = _listed_bars(bars, listings, offset_seconds, exchange).select("symbol", "date", "exchange").distinct()
-    grid = _grid_for_days(days, sessions)
+    grid = _grid_for_days(days, sessions, step)
     nul = F.lit(None).cast("double")
     slot_rows = grid.select(
         "symbol", "date", "time", F.lit(None).cast("bigint").alias("seq"),
@@ -367,9 +382,14 @@ def filled_minutes(
     sessions: Mapping[str, Sequence[tuple[str, str]]] = SESSIONS,
     offset_seconds: int = EXCHANGE_UTC_OFFSET,
     exchange: str | None = None,
+    step: int = 1,
 ) -> DataFrame:
-    """Gap-filled one-minute bars keeping the ``date`` column (partitioning key)."""
-    return _fill(_aligned(_staged_minutes(bars, listings, sessions, offset_seconds, exchange)))
+    """Gap-filled bars keeping the ``date`` column (partitioning key).
+
+    Bars are one minute wide, or ``step`` minutes for vendors that deliver
+    coarser ones, whose steps count from each session's start.
+    """
+    return _fill(_aligned(_staged_minutes(bars, listings, sessions, offset_seconds, exchange, step)))
 
 
 def fill_gaps(

@@ -6,7 +6,7 @@ days, run dates) resolves in place without a calendar service.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Year letters of the exchange contract code, one per year from 2020, cycling every 21 years.
@@ -88,3 +88,25 @@ def resolve_symbols(requests: DataFrame, date_col: str = "date") -> DataFrame:
         "resolved",
         F.when(F.col("market_type") == "derivative", by_alias).otherwise(F.col("symbol")),
     )
+
+
+def continuous_series(tables: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One series per alias and resolution: on each date the bars of the contract it stands for.
+
+    ``tables`` holds the contracts' bars ``(resolution, symbol, time, ...)``,
+    ``aliases`` the aliases wanted.  ``rolled`` is true on all rows of a date
+    whose contract isn't that of the series' previous date, however long ago
+    that is.  Prices are not adjusted.  Contract changes are found on a table
+    with one row per alias and date.
+    """
+    dated = tables.withColumnRenamed("symbol", "contract").withColumn("date", F.to_date("time"))
+    listed = contract_calendar(dated).join(aliases.select("alias").distinct(), "alias", "left_semi")
+    days = (
+        dated.select("resolution", "date", "contract").distinct()
+        .join(listed.select("date", "alias", F.col("code").alias("contract")), ["date", "contract"])
+    )
+    series = Window.partitionBy("resolution", "alias").orderBy("date")
+    rolled = F.coalesce(F.lag("contract").over(series) != F.col("contract"), F.lit(False))
+    return dated.join(days.withColumn("rolled", rolled), ["resolution", "date", "contract"]).select(
+        "resolution", "alias", "time", "contract", "open", "high", "low", "close", "volume", "rolled"
+    )

@@ -99,3 +99,30 @@ def payout_summary(records: DataFrame) -> DataFrame:
         F.sum("payout").alias("payout"),
         F.count_if(F.col("payout").isNull()).alias("unpaid"),
     )
+
+
+def lookback_loss(records: DataFrame, days: int = 90) -> DataFrame:
+    """What loads miss that ask only for orders of the last ``days`` days: later revisions never arrive.
+
+    Per network and order month: orders, those whose last record was never
+    loaded, those whose status is wrong for it, and the payout of the final and
+    of the loaded records.  Both views of an order come from one mergeable
+    aggregate over its records.
+    """
+    record = F.struct("fetch_seq", "network", "order_time", "status", first_payout().alias("payout"))
+    in_time = F.col("updated_at") <= F.col("order_time") + F.make_dt_interval(F.lit(days))
+    orders = (
+        with_order_id(records)
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(record, "fetch_seq").alias("final"), F.max_by(record, F.when(in_time, F.col("fetch_seq"))).alias("loaded"))
+    )
+    missed = ~F.col("final.fetch_seq").eqNullSafe(F.col("loaded.fetch_seq"))
+    zero = F.lit(0.0)
+    return orders.groupBy(F.col("final.network").alias("network"), F.to_date(F.trunc("final.order_time", "MM")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(missed).alias("missed"),
+        F.count_if(missed & ~F.col("final.status").eqNullSafe(F.col("loaded.status"))).alias("status_wrong"),
+        F.coalesce(F.sum("final.payout"), zero).alias("final_payout"),
+        F.coalesce(F.sum("loaded.payout"), zero).alias("loaded_payout"),
+    )

@@ -83,10 +83,10 @@ def _replace_slices_in(
             .join(slices.select("symbol", "_date").distinct(), ["symbol", "_date"], "left_anti")
             .drop("_date")
         )
-        content = kept.unionByName(frozen.select(*kept.columns))
+        content, copied = kept.unionByName(frozen.select(*kept.columns)), False
     else:
-        content = frozen
-    overwrite_partitions(content, path, list(partition_cols), touched=touched)
+        content, copied = frozen, True
+    overwrite_partitions(content, path, list(partition_cols), touched=touched, checkpointed=copied)
     return frozen
 
 
@@ -100,6 +100,20 @@ def _price_slices(rows: DataFrame, resolutions: Sequence[str]) -> DataFrame:
     )
 
 
+def replace_price_tables(
+    spark: SparkSession, tables: DataFrame, tables_root: str, resolutions: Sequence[str] = PRICE_RESOLUTIONS
+) -> DataFrame:
+    """Write ``tables`` (all resolutions), replacing the symbol-dates that the first resolution has rows for.
+
+    Returns the rows written, from a checkpoint.
+    """
+    ensure_checkpoint_dir(spark)
+    # The slices and the tables both come from the checkpoint.
+    new = tables.withColumn("part", price_table_partition()).checkpoint(eager=True)
+    slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
+    return _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True)
+
+
 def load_price_tables(
     spark: SparkSession,
     minute_bars: DataFrame,
@@ -113,13 +127,7 @@ def load_price_tables(
     ``part`` (day, or year for daily bars); other symbols and dates stay.
     Returns the run summary per table.
     """
-    ensure_checkpoint_dir(spark)
-    new = price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
-    new = new.checkpoint(eager=True)  # the slices and the tables both come from it
-    slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    written = _replace_slices_in(
-        spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True
-    )
+    written = replace_price_tables(spark, price_tables(minute_bars, listings, resolutions), tables_root, resolutions)
     return load_summary(minute_bars, listings, written)
 
 
@@ -357,13 +365,7 @@ def load_derivative_price_tables(
     """
     from tradewind.plans.market import derivative_price_tables
 
-    ensure_checkpoint_dir(spark)
-    new = derivative_price_tables(minute_bars, listings, resolutions).withColumn("part", price_table_partition())
-    new = new.checkpoint(eager=True)  # the slices and the tables both come from it
-    slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
-    written = _replace_slices_in(
-        spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True
-    )
+    written = replace_price_tables(spark, derivative_price_tables(minute_bars, listings, resolutions), tables_root, resolutions)
     return written.groupBy("resolution").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("contracts"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time
 from tradewind.functions.time import epoch_on_local_days, wall_before_day, wall_from_day
-from tradewind.operators import adjust, bars, contracts
+from tradewind.operators import adjust, bars, contracts, studies
 from tradewind.plans.inputs import read_table
 
 PRICE_RESOLUTIONS = ("1m", "5m", "30m", "1d")
@@ -169,6 +169,13 @@ def run_derivative_price_load_job(spark: SparkSession, root: str) -> DataFrame:
     return derivative_price_tables(_minute_bars(spark, root), _listings(spark, root))
 
 
+def run_continuous_futures_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous series of the futures aliases, each moving to its next contract when the old one expires."""
+    listings = _listings(spark, root)
+    aliases = listings.where(F.col("market_type") == "derivative").select(F.col("symbol").alias("alias"))
+    return contracts.continuous_series(derivative_price_tables(_minute_bars(spark, root), listings), aliases)
+
+
 def daily_price_run(
     minute_bars: DataFrame,
     listings: DataFrame,
@@ -271,6 +278,18 @@ def run_unified_daily_bars(spark: SparkSession, root: str, as_of: dt.date = dt.d
     )
 
 
+def run_event_price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How the adjusted close moved around each corporate event."""
+    return studies.event_price_reaction(
+        read_table(spark, root, "corporate_events"), read_table(spark, root, "daily_bars"), read_table(spark, root, "corporate_actions")
+    )
+
+
+def run_adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Jumps that adjustment leaves at ex-dates, and large ones without a corporate action."""
+    return studies.adjustment_audit(read_table(spark, root, "daily_bars"), read_table(spark, root, "corporate_actions"))
+
+
 def run_daily_live_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily bars against merged live states on the days the live states cover."""
     return adjust.reconcile_live_with_history(read_table(spark, root, "daily_bars"), read_table(spark, root, "bar_states"))
@@ -333,10 +352,10 @@ def run_resolve_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Every listing on every trading date of the minute bars, resolved.
 
     The request list is listings times dates by definition; the date list is
-    bounded by the calendar (one row per trading day) and is broadcast.
+    bounded by the calendar (one row per trading day).
     """
     dates = _minute_bars(spark, root).where(F.col("timestamp").isNotNull()).select(
         F.to_date(local_time("timestamp")).alias("date")
     ).distinct()
-    requests = _listings(spark, root).select("symbol", "market_type").crossJoin(F.broadcast(dates))
+    requests = _listings(spark, root).select("symbol", "market_type").crossJoin(dates)
     return contracts.resolve_symbols(requests).select("symbol", "date", "market_type", "resolved")

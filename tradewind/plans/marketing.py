@@ -90,6 +90,11 @@ def run_payout_summary(spark: SparkSession, root: str) -> DataFrame:
     return conversions.payout_summary(_payouts(spark, root))
 
 
+def run_lookback_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and payout that loads with a look-back of 90 days get wrong."""
+    return conversions.lookback_loss(_payouts(spark, root))
+
+
 def current_conversion_rows(records: DataFrame) -> DataFrame:
     """Final conversions table of a replay: latest record per integer id, with payout."""
     return conversions.current_conversions(records).select(

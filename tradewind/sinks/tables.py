@@ -31,18 +31,26 @@ def overwrite_partitions(
     path: str,
     partition_cols: Sequence[str],
     touched: Sequence[dict[str, str]] = (),
+    checkpointed: bool = False,
 ) -> None:
     """Replace exactly the partitions ``touched`` (and those ``content`` has) with ``content``.
 
+    Rows are dealt out by partition first, so that a small partition gets one
+    file however many tasks there are, and a large one gets several.  Content
+    that is ``checkpointed`` already isn't copied again.
+
     Dynamic overwrite replaces partitions that receive rows; a touched
     partition that receives none is overwritten with an empty frame by Spark,
     so its old rows disappear as well.
     """
     spark = content.sparkSession
     ensure_checkpoint_dir(spark)
-    frozen = content.checkpoint(eager=True)
+    frozen = content if checkpointed else content.checkpoint(eager=True)
+    order = [*partition_cols, *(c for c in ("symbol", "time") if c in content.columns and c not in partition_cols)]
     (
-        frozen.write.mode("overwrite")
+        frozen.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

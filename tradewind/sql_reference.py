@@ -77,6 +77,10 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "append_rows": ("tradewind.sinks", "appended_events.sql"),
     "copy_table": ("tradewind.sinks", "copied_actions.sql"),
     "write_bar_table": ("tradewind.sinks", "stored_minute_bars.sql"),
+    "event_price_reaction": ("tradewind.operators", "event_price_changes.sql"),
+    "adjustment_audit": ("tradewind.operators", "adjustment_jumps.sql"),
+    "continuous_futures_bars": ("tradewind.operators", "continuous_futures_series.sql"),
+    "lookback_loss_report": ("tradewind.operators", "lookback_losses.sql"),
     "stream_live_bars": ("tradewind.streaming", "live_daily_bars.sql"),
     "stream_state_merge": ("tradewind.operators", "merged_live_bars.sql"),
     "stream_upsert": ("tradewind.operators", "replayed_conversions.sql"),
