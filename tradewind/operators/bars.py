@@ -242,7 +242,8 @@ def session_step(
     """Start of the ``step`` minutes wide slot that a time in a session lies in; NULL outside the sessions."""
     minute = F.hour(wall) * 60 + F.minute(wall)
     slots = F.filter(_session_minutes(exchange, sessions, step), lambda m: m <= minute)
-    return F.when(on_grid(exchange, F.date_trunc("MINUTE", wall), sessions), F.timestamp_add("MINUTE", F.array_max(slots), day_start(wall)))
+    whole = F.timestamp_add("SECOND", -F.second(wall), wall)
+    return F.when(on_grid(exchange, whole, sessions), F.timestamp_add("MINUTE", F.array_max(slots), day_start(wall)))
 
 
 def _grid_for_days(days: DataFrame, sessions: Mapping[str, Sequence[tuple[str, str]]], step: int = 1) -> DataFrame:
@@ -505,6 +506,21 @@ def resample_many(filled: DataFrame, labels: Iterable[str], base_minutes: int =
     )
 
 
+def coarse_price_tables(
+    deliveries: DataFrame, listings: DataFrame, base: str, resolutions: Iterable[str] = ("5m", "30m", "1h", "1d", "1w")
+) -> DataFrame:
+    """Bar tables from a vendor that delivers bars of the width ``base``, such as ``30m``.
+
+    Deliveries look like minute bars, stamped with the start of their step; steps
+    count from each session's start.  Gaps are filled at that width.  Tables of
+    the ``resolutions`` that are multiples of it, its own included, have buckets
+    from midnight, so a step that starts at 09:15 counts to 09:00 at 30 minutes.
+    """
+    width = RESOLUTION_MINUTES[base]
+    filled = filled_minutes(deliveries, listings, step=width)
+    return resample_many(filled, [label for label, _ in resolution_widths(resolutions, width)]).withColumn("base", F.lit(base))
+
+
 def weekly_bars(daily: DataFrame, origin=None) -> DataFrame:
     """Weekly bars from daily bars ``(symbol, time, open..volume)``.
 

@@ -8,7 +8,7 @@ into pages and finding the first page that ends the reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions import leading_numeric_token
@@ -221,3 +221,53 @@ def ad_spend_report(
         *cols, "money", *[F.lit(None).cast("double").alias(c) for c in RATIOS]
     )
     return detail.unionByName(totals)
+
+
+PAGE_ROW = (
+    "struct<campaign:string,zone:string,geo:string,impressions:bigint,clicks:bigint,conversions:bigint,"
+    "money:decimal(18,4),cpm:double,cpc:double,cp:double,ctr:double>"
+)
+
+
+def spend_report_from_pages(
+    pages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, coverage: float = DEFAULT_COVERAGE
+) -> DataFrame:
+    """The daily report table from a vendor's response pages ``(date, page, body)``, ordered by spend.
+
+    A body holds ``rows``, their number ``countRows`` and the day's ``total``.
+    Each day's pages are read in order: a page is kept, and is the last one if
+    the spend so far reaches ``coverage`` of the vendor's total, if it isn't
+    full, or if its first row has no spend.  Where to stop follows from one sum
+    per page, so rows are neither ranked nor moved.  The Total row is the
+    vendor's own.  A body that is no JSON object fails the job.
+    """
+    spark = pages.sparkSession
+    body = F.parse_json("body")
+    rows = F.variant_get(body, "$.rows", f"array<{PAGE_ROW}>")
+    parsed = pages.select(
+        "date", "page", F.coalesce(rows, F.array().cast(f"array<{PAGE_ROW}>")).alias("rows"),
+        F.variant_get(body, "$.countRows", "bigint").alias("count"),
+        F.variant_get(body, "$.total", PAGE_ROW).alias("total"),
+    )
+    path = scratch_path(spark, "report-pages")
+    parsed.write.parquet(path)
+    parsed = spark.read.schema(parsed.schema).parquet(path)
+
+    spend = F.aggregate("rows", F.lit(0).cast("decimal(38,4)"), lambda s, r: (s + F.coalesce(r["money"], F.lit(0))).cast("decimal(38,4)"))
+    so_far = Window.partitionBy("date").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
+    read = parsed.select(
+        "date", "page", "count", "total", F.get("rows", F.lit(0))["money"].alias("first"), F.sum(spend).over(so_far).alias("spent")
+    )
+    stops = (
+        ((F.col("total.money") != 0) & (F.col("spent") >= F.col("total.money") * F.lit(coverage).cast("decimal(10,6)")))
+        | (F.col("count") < page_size)
+        | (F.col("first") <= 0)
+    )
+    days = read.groupBy("date").agg(F.min(F.when(stops, F.col("page"))).alias("last"), F.min_by("total", "page").alias("total"))
+    kept = parsed.join(days.select("date", "last"), "date").where(F.col("last").isNull() | (F.col("page") <= F.col("last")))
+    detail = kept.select("date", F.inline("rows")).withColumn("campaign_id", leading_numeric_token("campaign"))
+    totals = days.where("total IS NOT NULL").select(
+        "date", *(F.lit(TOTAL_LABEL).alias(c) for c in DIMENSIONS), *(f"total.{c}" for c in (*COUNTS, "money")),
+        *(F.lit(None).cast("double").alias(c) for c in RATIOS),
+    )
+    return detail.select(*totals.columns).unionByName(totals)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import bars, events
-from tradewind.plans import loads
+from tradewind.plans import loads, vendor_loads
 from tradewind.plans.inputs import read_table
 from tradewind.session import scratch_path
 from tradewind.sinks import files, rest
@@ -131,6 +131,34 @@ def run_price_load(spark: SparkSession, root: str) -> DataFrame:
     return _bar_tables(spark, f"{out}/bars")
 
 
+def run_price_tables_written(
+    spark: SparkSession, root: str, first_to: str = "2025-03-21", second_from: str = "2025-03-10"
+) -> DataFrame:
+    """Two price loads into the same tables, whose runs overlap; returns what a reader finds after the second."""
+    out = scratch_path(spark, "price-reload")
+    minutes, listings = read_table(spark, root, "minute_bars"), read_table(spark, root, "listings")
+    for name, part in (("first", minutes.where(F.col("run_date") <= first_to)), ("second", minutes.where(F.col("run_date") >= second_from))):
+        loads.load_price_tables(spark, part, listings, f"{out}/bars").write.parquet(f"{out}/summary-{name}")
+    tables = spark.read.schema(loads.PRICE_SCHEMA).option("basePath", f"{out}/bars").parquet(f"{out}/bars")
+    return tables.select("resolution", *bars.BAR_COLS, "part")
+
+
+def run_vendor_price_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load raw vendor responses into bar tables, with quarantine, manifest and summary beside them; returns the tables."""
+    out = scratch_path(spark, "vendor-load")
+    payloads, listings = read_table(spark, root, "bar_payloads"), read_table(spark, root, "listings")
+    vendor_loads.load_vendor_prices(spark, payloads, listings, out).write.parquet(f"{out}/summary")
+    return _bar_tables(spark, f"{out}/bars")
+
+
+def run_daily_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Update the stored daily history from raw daily responses; returns the whole history afterwards."""
+    out = scratch_path(spark, "history-load")
+    payloads, daily = read_table(spark, root, "bar_payloads"), read_table(spark, root, "daily_bars")
+    vendor_loads.load_daily_history(spark, payloads, daily, out).write.parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/daily").select(*bars.BAR_COLS)
+
+
 def run_derivative_price_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the futures minutes into bar tables by contract, with a summary beside them; returns the tables."""
     out = scratch_path(spark, "futures-load")

@@ -81,6 +81,9 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "adjustment_audit": ("tradewind.operators", "adjustment_jumps.sql"),
     "continuous_futures_bars": ("tradewind.operators", "continuous_futures_series.sql"),
     "lookback_loss_report": ("tradewind.operators", "lookback_losses.sql"),
+    "vendor_price_load_job": ("tradewind.sources", "vendor_bar_tables.sql"),
+    "daily_history_load_job": ("tradewind.sources", "updated_daily_history.sql"),
+    "price_tables_written": ("tradewind.operators", "reloaded_price_tables.sql"),
     "stream_live_bars": ("tradewind.streaming", "live_daily_bars.sql"),
     "stream_state_merge": ("tradewind.operators", "merged_live_bars.sql"),
     "stream_upsert": ("tradewind.operators", "replayed_conversions.sql"),
