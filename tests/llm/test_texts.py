@@ -106,6 +106,28 @@ def test_main_text_keeps_the_article_only(article, text):
     assert main_text.main_text(PAGE % article) == text
 
 
+@pytest.mark.parametrize(
+    "article, text",
+    [
+        ("<article><h1>T</h1><p>One</p><h2 id='sharing-data'>Sharing data</h2><p>two</p></article>", "T One Sharing data two"),
+        ("<article><p>One</p><section id='related-work'><h2>Related work</h2><p>two</p></section></article>", "One Related work two"),
+        ("<article><p>One</p><p class='ad'>Buy shoes<br>now <img src=x>cheap</p><p>two</p></article>", "One two"),
+        ("<article><p>One</p><div id='comment-list'><p>Made-up reader words</p></div></article>", "One"),
+        ("<article><p>ab<img src=x>cd<br>ef</p></article>", "abcd ef"),
+    ],
+)
+def test_main_text_keeps_sections_and_drops_whole_adverts(article, text):
+    assert main_text.main_text(PAGE % article) == text
+
+
+def test_main_text_drops_the_heading_of_a_list_of_links():
+    paragraphs = "<p>" + "</p><p>".join(("words of the article " * 8).strip() for _ in range(3)) + "</p>"
+    links = "".join(f"<li><a href=/{i}>Another made-up story {i}</a></li>" for i in range(6))
+    page = f"<body><div><h1>Title</h1>{paragraphs}<h2>Part</h2>{paragraphs}</div><div><h2>More stories</h2><ul>{links}</ul></div></body>"
+    found = main_text.main_text(page)
+    assert "More stories" not in found and found.startswith("Title words") and " Part words" in found
+
+
 LONG = "<h2>Part</h2>" + "<p>%s</p>" % ("some words of the article " * 8).strip() * 3
 
 

@@ -25,8 +25,14 @@ from tradewind.llm.batches import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby rb rp rt s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em embed font i iframe img input ins kbd "
+    "label map mark meter nobr object output picture progress q ruby rb rp rt s samp select small span strike strong "
+    "sub sup svg textarea time tt u var video wbr".split()
+)
+# A paragraph ends where one of these opens.
+ENDS_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl dt dd fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul".split()
 )
 HEAD_ONLY = frozenset("base link meta noscript script style template title".split())
 # Elements that never hold article text.
@@ -46,6 +52,12 @@ MARKS = frozenset(
     "popup modal overlay newsletter subscribe subscription signup login comment comments disqus replies respond "
     "share sharing social related recommended widget toolbar pagination pager".split()
 )
+# With marks, these make names such as "comment-list"; with other words an id may come from a heading: "sharing-data".
+PLAIN = frozenset(
+    "area bar block bottom box button buttons container form group header inner item items left link links list main outer "
+    "page panel post posts right section site slot the top unit wrap wrapper".split()
+)
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 # Elements with these marks can hold more text than the article beside them.
 WORDY = COMMENTS | frozenset(
@@ -84,9 +96,10 @@ def _marks(tag: str, attrs: dict[str, str | None]) -> set[str]:
     if tag in ("html", "body"):
         return set()
     found = set()
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+    ids = [] if tag in HEADINGS else (attrs.get("id") or "").split()
+    for name in (attrs.get("class") or "").split() + ids:
         words = {w.lower() for w in WORDS.findall(name)}
-        if not words & STATES:
+        if not words & STATES and (name not in ids or words <= MARKS | PLAIN):
             found |= words & (COMMENTS if tag in ARTICLE else MARKS)
     if tag == "form" or tag not in ARTICLE and (attrs.get("role") or "").lower() == "form":
         found.add("form")
@@ -122,7 +135,8 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             if self.counts["head"] and tag not in HEAD_ONLY and tag != "head":
                 self._end_implied({"head"}, ())
-            self._end_implied({"p"}, P_SCOPE)
+            if tag in ENDS_P:
+                self._end_implied({"p"}, P_SCOPE)
             if tag in ENDED_BY:
                 self._end_implied(*ENDED_BY[tag])
             self.pieces.append((self.open[-1], " "))
@@ -224,6 +238,25 @@ def _densities(page: _Page, dropped: list[bool], body: int) -> tuple[list[float]
     return density, sums
 
 
+def _drop_headings_of_links(page: _Page, keep: list[bool], headings: list[int]) -> None:
+    """Leave out those of ``headings`` that are followed by something, up to the next heading, but by nothing kept."""
+    for i in headings:
+        below = []
+        for j in range(i + 1, len(page.tags)):
+            if page.parents[j] < page.parents[i] or page.parents[j] == page.parents[i] and page.tags[j] in HEADINGS:
+                break
+            if page.parents[j] == page.parents[i]:
+                below.append(keep[j])
+        if below and not any(below):
+            keep[i] = False
+            inside = {i}
+            for j in range(i + 1, len(page.tags)):
+                if page.parents[j] not in inside:
+                    break
+                inside.add(j)
+                keep[j] = False
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line: its blocks in page order, joined by one space.
 
@@ -244,6 +277,7 @@ def main_text(html: str) -> str:
     article = next((i for i in reversed(path) if page.tags[i] in ARTICLE), best)
     on_path = set(path)
     keep = [False] * n
+    headings = []
     for i in range(n):
         if not dropped[i]:
             keep[i] = i > 0 and keep[page.parents[i]] or i == article
@@ -251,9 +285,12 @@ def main_text(html: str) -> str:
                 # Outside an article tag, a second-level heading is as likely that of a list of other pages.
                 heading = page.tags[i] == "h1" or page.tags[i] == "h2" and page.tags[article] not in ARTICLE
                 least = threshold / 2 if page.tags[i] in ARTICLE else threshold
+                if not keep[i] and heading and density[i] > 0 and page.tags[i] == "h2":
+                    headings.append(i)
                 keep[i] = keep[i] or density[i] > 0 and (heading or density[i] >= least)
             elif page.parents[i] in on_path and page.tags[i] in INLINE and page.tags[i] != "a":
                 keep[i] = True
+    _drop_headings_of_links(page, keep, headings)
     for i in path:
         keep[i] = True  # text that stands directly in the elements around the article
     return " ".join("".join(text for i, text in page.pieces if keep[i] or text == " ").split())
