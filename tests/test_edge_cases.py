@@ -1,6 +1,7 @@
 """Loads, sinks and sources in the cases that are easy to get wrong."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.numeric import lenient_double
 from tradewind.operators.events import event_digest
 from tradewind.operators.ranking import ordered_positions
-from tradewind.plans import loads
+from tradewind.plans import loads, streams
 from tradewind.sinks import tables
 from tradewind.sources import pages, payloads
 from tradewind.streaming.sinks import KeyedTableSink
@@ -91,3 +92,31 @@ def test_repeated_json_keys_are_accepted(spark):
     body = '{"s":"ok","s":"ok","t":["1"],"o":["1"],"h":["1"],"l":["1"],"c":["1"],"v":["1"],"c":["2"]}'
     row = payloads.parsed_payloads(spark.createDataFrame([(body, "history")], "payload string, kind string")).first()
     assert row["_shape"] == "other" and row["_reject"] is None and len(row["_rows"]) == 1
+
+
+def test_a_missing_page_fails_only_if_it_was_announced(spark, tmp_path):
+    pages.register_paged_source(spark)
+    (tmp_path / "2025-03-01").mkdir()
+    body = {"status": "success", "data": {"nextPage": 2, "data": []}, "countRows": 100}
+    (tmp_path / "2025-03-01" / "1.json").write_text(json.dumps(body))
+    source = spark.read.format("tradewind_pages").options(
+        transport="tradewind.sources.pages:archive_transport", archive=tmp_path.as_uri(), date_from="2025-03-01", date_to="2025-03-01"
+    )
+    assert source.option("rule", "ad").load().count() == 1
+    with pytest.raises(Exception, match="page 2 of 2025-03-01 is missing"):
+        source.option("rule", "conversion").load().collect()
+
+
+def test_keyed_tables_keep_rows_without_a_partition(spark, scratch_dir):
+    sink = KeyedTableSink(f"{scratch_dir}/t", ["id"], partition_col="month")
+    for rows in ([(1, None, "a"), (2, None, "b"), (3, "m", "c")], [(4, None, "d")], [(1, "m", "e")], [(2, "m", "f"), (4, "m", "g")]):
+        sink.merge(spark.createDataFrame(rows, "id int, month string, value string"))
+    found = spark.read.schema("id int, value string, month string").parquet(f"{scratch_dir}/t")
+    assert sorted((r.id, r.month, r.value) for r in found.collect()) == [(1, "m", "e"), (2, "m", "f"), (3, "m", "c"), (4, "m", "g")]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):
+    states = spark.read.parquet(str(data_root / "sf0.001" / "bar_states.parquet"))
+    states.repartition(3).write.parquet(f"{scratch_dir}/bar_states.parquet")
+    merged = streams.run_stream_state_merge(spark, scratch_dir)
+    assert merged.count() == states.select("symbol", "time").distinct().count()

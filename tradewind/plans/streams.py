@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from tradewind.plans.inputs import read_table
 from tradewind.session import scratch_path
+from tradewind.sinks import fs
 from tradewind.streaming import jobs
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the table's Parquet file(s) in ``root``, with the stored schema."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over the table in ``root``, one file or a folder of part files, with the stored schema."""
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if (f"{name}.parquet", True) in fs.list_children(spark, root):
+        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _run(query) -> None:

@@ -22,15 +22,17 @@ from tradewind.operators.tables import replace_slices
 from tradewind.sinks import fs
 
 
-def _partition_path(root: str, spec: dict[str, str]) -> str:
-    return root.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in spec.items())
+def _partition_path(root: str, spec: dict[str, str | None]) -> str:
+    """Folder of a partition; rows whose partition value is NULL have a folder of their own."""
+    values = {k: "__HIVE_DEFAULT_PARTITION__" if v is None else v for k, v in spec.items()}
+    return root.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in values.items())
 
 
 def overwrite_partitions(
     content: DataFrame,
     path: str,
     partition_cols: Sequence[str],
-    touched: Sequence[dict[str, str]] = (),
+    touched: Sequence[dict[str, str | None]] = (),
     checkpointed: bool = False,
 ) -> None:
     """Replace exactly the partitions ``touched`` (and those ``content`` has) with ``content``.

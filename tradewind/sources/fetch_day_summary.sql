@@ -33,12 +33,11 @@ elements AS (
     FROM lists, range(CAST(json_array_length(payload::JSON) AS BIGINT)) r(i)
 ),
 timed AS (
-    SELECT *, coalesce(TRY_CAST(json_extract_string(e, '$.timestamp') AS BIGINT),
-                       TRY_CAST(json_extract_string(e, '$.t') AS BIGINT)) AS ts
+    SELECT *, coalesce(json_extract_string(e, '$.timestamp'), json_extract_string(e, '$.t')) AS ts
     FROM elements
 ),
 record_rows AS (
-    SELECT request_id, pos, symbol, ts AS timestamp,
+    SELECT request_id, pos, symbol, TRY_CAST(ts AS BIGINT) AS timestamp,
            CASE WHEN isnan(TRY_CAST(json_extract_string(e, '$.open') AS DOUBLE)) THEN NULL ELSE TRY_CAST(json_extract_string(e, '$.open') AS DOUBLE) END AS open,
            CASE WHEN isnan(TRY_CAST(json_extract_string(e, '$.high') AS DOUBLE)) THEN NULL ELSE TRY_CAST(json_extract_string(e, '$.high') AS DOUBLE) END AS high,
            CASE WHEN isnan(TRY_CAST(json_extract_string(e, '$.low') AS DOUBLE)) THEN NULL ELSE TRY_CAST(json_extract_string(e, '$.low') AS DOUBLE) END AS low,

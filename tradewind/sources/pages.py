@@ -144,6 +144,8 @@ CONTINUATION_RULES: dict[str, Callable[[dict, int, int], bool]] = {
     "payout": more_after_payout_page,
     "ad": more_after_ad_page,
 }
+# A full ad page only may have another after it; the other envelopes say that one follows.
+ANNOUNCING_RULES = (more_after_conversion_page, more_after_order_page, more_after_payout_page)
 
 
 # ---------------------------------------------------------------------------
@@ -187,6 +189,8 @@ class _PagedReader(DataSourceReader):
         while True:
             body = transport(partition.day, page, page_size, self.options)
             if body is None:
+                if page > 1 and rule in ANNOUNCING_RULES:
+                    raise ValueError(f"page {page} of {partition.day} is missing, though page {page - 1} announces it")
                 break
             yield (dt.date.fromisoformat(partition.day), page, body)
             # Only a whole page tells whether more follow, so a damaged one must not end the day quietly.

@@ -51,7 +51,9 @@ class KeyedTableSink:
         # Read with the batch's schema, so partition values keep their type.
         table = spark.read.schema(schema).parquet(self.path)
         if self.partition_col:
-            table = table.where(F.col(self.partition_col).isin(touched))
+            known = [value for value in touched if value is not None]
+            unknown = F.col(self.partition_col).isNull() & F.lit(None in touched)
+            table = table.where(F.coalesce(F.col(self.partition_col).isin(known), F.lit(False)) | unknown)
         return table
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -75,7 +77,7 @@ class KeyedTableSink:
         w = Window.partitionBy(*self.keys).orderBy(*order, F.col("_from_batch").desc())
         merged = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_from_batch")
         if self.partition_col:
-            specs = [{self.partition_col: str(value)} for value in touched if value is not None]
+            specs = [{self.partition_col: value if value is None else str(value)} for value in touched]
             overwrite_partitions(merged, self.path, [self.partition_col], specs)
         else:
             ensure_checkpoint_dir(spark)
