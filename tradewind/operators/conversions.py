@@ -126,3 +126,22 @@ def lookback_loss(records: DataFrame, days: int = 90) -> DataFrame:
         F.coalesce(F.sum("final.payout"), zero).alias("final_payout"),
         F.coalesce(F.sum("loaded.payout"), zero).alias("loaded_payout"),
     )
+
+
+def marketing_return(spend: DataFrame, records: DataFrame) -> DataFrame:
+    """Per day, campaign spend against what that day's affiliate orders have earned so far.
+
+    ``spend`` has ``date`` and ``money``, one row per day.  Each order counts
+    once, as its last record has it, on the day of the order.  Days with only
+    one of the two stay.  Currencies are not converted.
+    """
+    keyed = records.withColumn("_key", strip_whitespace("adv_order_id")).where(F.col("_key").rlike(r"^[0-9]+$"))
+    current = latest_by_key(keyed, ["_key"], ["fetch_seq"]).withColumn("payout", first_payout())
+
+    def earned(status: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("payout"))), F.lit(0.0)).alias(f"{status}_payout")
+
+    orders = current.groupBy(F.to_date("order_time").alias("date")).agg(F.count(F.lit(1)).alias("orders"), earned("approved"), earned("pending"))
+    both = spend.select("date", F.col("money").alias("spend")).join(orders, "date", "full_outer")
+    days = both.na.fill(0, ["orders", "approved_payout", "pending_payout"]).withColumn("spend", F.coalesce("spend", F.lit(0)).cast("decimal(18,4)"))
+    return days.select("date", "spend", "orders", "approved_payout", "pending_payout", F.try_divide("approved_payout", F.col("spend").cast("double")).alias("payout_per_spend"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time
+from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time, nan_to_null
 from tradewind.functions.time import epoch_on_local_days, wall_before_day, wall_from_day
 from tradewind.operators import adjust, bars, contracts, studies
 from tradewind.plans.inputs import read_table
@@ -138,6 +138,37 @@ def run_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return load_summary(mb, li, price_tables(mb, li))
 
 
+def price_refetch_plan(minute_bars: DataFrame, listings: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Date ranges to fetch again: days on which a stock traded, but the price load has no bar of it.
+
+    Only dates between the first and the last loaded one count.  Missing days
+    form one range unless a traded day that was loaded lies between them.
+    ``rejected_days`` are those that came, but in a rejected batch.
+    """
+    loaded = price_tables(minute_bars, listings, ["1d"]).select("symbol", F.to_date("time").alias("date"), F.lit(1).alias("covered"))
+    span = loaded.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    stocks = listings.where(F.col("market_type") == "base_stock").select("symbol")
+    traded = daily_bars.where(nan_to_null("close").isNotNull()).select("symbol", F.to_date("time").alias("date")).join(stocks, "symbol", "left_semi").distinct()
+    batch = ["symbol", "run_date"]
+    rejected = minute_bars.join(bars.rejected_batches(minute_bars).select(*batch), batch, "left_semi").where("timestamp IS NOT NULL").select(
+        "symbol", F.to_date(local_time("timestamp")).alias("date"), F.lit(1).alias("rejected")
+    ).distinct()
+    days = (
+        traded.join(span, F.col("date").between(F.col("first"), F.col("last")))
+        .join(loaded, ["symbol", "date"], "left").join(rejected, ["symbol", "date"], "left")
+    )
+    # Loaded days up to a date number the ranges between them; a symbol has one row per trading day here.
+    before = Window.partitionBy("symbol").orderBy("date")
+    ranges = days.withColumn("range", F.count("covered").over(before)).where("covered IS NULL").groupBy("symbol", "range")
+    return ranges.agg(
+        F.min("date").alias("from_date"), F.max("date").alias("to_date"), F.count(F.lit(1)).alias("days"), F.count("rejected").alias("rejected_days")
+    ).drop("range")
+
+
+def run_price_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    return price_refetch_plan(_minute_bars(spark, root), _listings(spark, root), read_table(spark, root, "daily_bars"))
+
+
 def derivative_price_tables(
     minute_bars: DataFrame,
     listings: DataFrame,

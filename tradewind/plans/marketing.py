@@ -90,6 +90,12 @@ def run_payout_summary(spark: SparkSession, root: str) -> DataFrame:
     return conversions.payout_summary(_payouts(spark, root))
 
 
+def run_marketing_return_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spend of the keyword campaigns against the earnings of each day's affiliate orders."""
+    spend = marketing.report_totals(marketing.keyword_rows(_ads(spark, root)))
+    return conversions.marketing_return(spend, _payouts(spark, root))
+
+
 def run_lookback_loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Orders and payout that loads with a look-back of 90 days get wrong."""
     return conversions.lookback_loss(_payouts(spark, root))

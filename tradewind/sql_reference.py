@@ -84,6 +84,8 @@ REFERENCE_FILES: dict[str, tuple[str, str]] = {
     "vendor_price_load_job": ("tradewind.sources", "vendor_bar_tables.sql"),
     "daily_history_load_job": ("tradewind.sources", "updated_daily_history.sql"),
     "price_tables_written": ("tradewind.operators", "reloaded_price_tables.sql"),
+    "marketing_return_report": ("tradewind.operators", "daily_marketing_return.sql"),
+    "price_refetch_plan": ("tradewind.operators", "days_to_refetch.sql"),
     "stream_live_bars": ("tradewind.streaming", "live_daily_bars.sql"),
     "stream_state_merge": ("tradewind.operators", "merged_live_bars.sql"),
     "stream_upsert": ("tradewind.operators", "replayed_conversions.sql"),
