@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.plans.inputs import read_table
-from tradewind.sources import payloads
+from tradewind.session import scratch_path
+from tradewind.sources import payloads, staging
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +26,10 @@ def run_decode_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.fetch_manifest(_payloads(spark, root)).drop("fetched_at")
+    """Write the manifest of all requests as JSON, as the staging area keeps it; returns what a reader finds there."""
+    area = scratch_path(spark, "staging")
+    staging.write_fetch_manifest(payloads.fetch_manifest(_payloads(spark, root)).drop("fetched_at"), area)
+    return staging.read_fetch_manifest(spark, area)
 
 
 def run_run_manifest_summary(spark: SparkSession, root: str) -> DataFrame:
