@@ -50,7 +50,8 @@ def overwrite_partitions(
     frozen = content if checkpointed else content.checkpoint(eager=True)
     order = [*partition_cols, *(c for c in ("symbol", "time") if c in content.columns and c not in partition_cols)]
     (
-        frozen.repartitionByRange(*order)
+        # With a fixed number of tasks: small tables would otherwise be written by one, file after file.
+        frozen.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
