@@ -49,11 +49,11 @@ def test_expired_partitions_keep_their_schema(spark, scratch_dir):
 
 
 def test_a_key_that_changes_partition_stays_one_row(spark, scratch_dir):
-    sink = KeyedTableSink(f"{scratch_dir}/keyed", ["id"], "version", "month")
+    sink = KeyedTableSink(f"{scratch_dir}/keyed", ["id"], "version", buckets=2)
     schema = "id long, version long, month string"
     sink.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "b")], schema))
     sink.merge(spark.createDataFrame([(1, 2, "b"), (2, 0, "c")], schema))
-    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(f"{scratch_dir}/keyed").collect())
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(f"{scratch_dir}/keyed").select("id", "version", "month").collect())
     assert got == [(1, 2, "b"), (2, 1, "b"), (3, 1, "b")]
 
 
@@ -108,7 +108,7 @@ def test_a_missing_page_fails_only_if_it_was_announced(spark, tmp_path):
 
 
 def test_keyed_tables_keep_rows_without_a_partition(spark, scratch_dir):
-    sink = KeyedTableSink(f"{scratch_dir}/t", ["id"], partition_col="month")
+    sink = KeyedTableSink(f"{scratch_dir}/t", ["id"], buckets=2)
     for rows in ([(1, None, "a"), (2, None, "b"), (3, "m", "c")], [(4, None, "d")], [(1, "m", "e")], [(2, "m", "f"), (4, "m", "g")]):
         sink.merge(spark.createDataFrame(rows, "id int, month string, value string"))
     found = spark.read.schema("id int, value string, month string").parquet(f"{scratch_dir}/t")
@@ -120,3 +120,31 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):
     states.repartition(3).write.parquet(f"{scratch_dir}/bar_states.parquet")
     merged = streams.run_stream_state_merge(spark, scratch_dir)
     assert merged.count() == states.select("symbol", "time").distinct().count()
+
+
+def test_a_batch_leaves_the_partitions_of_other_keys_alone(spark, scratch_dir):
+    path = f"{scratch_dir}/ids"
+    sink = KeyedTableSink(path, ["id"], buckets=16)
+    sink.merge(spark.range(200).withColumn("value", F.lit("old")))
+
+    def files():
+        return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
+
+    before = files()
+    sink.merge(spark.createDataFrame([(7, "new"), (1_000, "new")], "id long, value string"))
+    assert len(before - files()) <= 2
+    table = spark.read.parquet(path)
+    assert table.count() == 201 and {r.id for r in table.where("value = 'new'").collect()} == {7, 1_000}
+    with pytest.raises(ValueError, match="isn't partitioned by"):
+        KeyedTableSink(path, ["id"], buckets=8).merge(spark.range(1).withColumn("value", F.lit("x")))
+
+
+def test_keys_without_a_date_share_a_partition(spark, scratch_dir):
+    sink = KeyedTableSink(f"{scratch_dir}/days", ["name", "day"], "version", "day")
+    schema = "name string, day date, version int"
+    first, second = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
+    sink.merge(spark.createDataFrame([("a", None, 1), ("b", None, 1), ("a", first, 1)], schema))
+    sink.merge(spark.createDataFrame([("a", None, 2), ("a", None, 0), ("a", second, 1)], schema))
+    found = spark.read.schema("name string, version int, day date").parquet(f"{scratch_dir}/days").collect()
+    assert {(r.name, r.day, r.version) for r in found} == {("a", None, 2), ("b", None, 1), ("a", first, 1), ("a", second, 1)}
+    assert len(found) == 4

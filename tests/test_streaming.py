@@ -52,7 +52,7 @@ def tables(data_root):
 def test_live_bars_stream_equals_batch(spark, tables, scratch_dir):
     target = os.path.join(scratch_dir, "live")
     _run_in_two_halves(spark, scratch_dir, f"{tables}/minute_bars.parquet", "minute_bars", "seq",
-                       lambda s, c: jobs.stream_live_bars(s, c, target))
+                       lambda s, c: jobs.stream_live_bars(s, c, target, os.path.join(scratch_dir, "minutes")))
     got = spark.read.parquet(target).select(*bars.BAR_COLS).toPandas()
     mb = spark.read.parquet(f"{tables}/minute_bars.parquet")
     latest = bars.clean_prices(bars.dedup_keep_last(mb))

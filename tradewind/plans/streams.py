@@ -34,7 +34,7 @@ def _run(query) -> None:
 
 def run_stream_live_bars(spark: SparkSession, root: str) -> DataFrame:
     target, ckpt = scratch_path(spark, "live-bars"), scratch_path(spark, "live-bars-ckpt")
-    _run(jobs.stream_live_bars(table_stream(spark, root, "minute_bars"), ckpt, target))
+    _run(jobs.stream_live_bars(table_stream(spark, root, "minute_bars"), ckpt, target, scratch_path(spark, "live-minutes")))
     return spark.read.parquet(target).select("symbol", "time", "open", "high", "low", "close", "volume")
 
 

@@ -8,32 +8,17 @@ target table equals that batch result, also across a stop and restart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time
 from tradewind.functions.text import integer_id
 from tradewind.operators.bars import clean_prices, merge_bar_states
 from tradewind.operators.conversions import first_payout
 from tradewind.operators.marketing import keyword_rows, report_totals, DEFAULT_KEYWORD
-from tradewind.session import ship_library
 from tradewind.streaming.sinks import KeyedTableSink
 
-LIVE_BAR_SCHEMA = (
-    "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume double"
-)
-# Per (symbol, day): the latest delivery of each minute seen so far.
-LIVE_STATE_SCHEMA = (
-    "ts array<bigint>, seq array<bigint>, open array<double>, high array<double>, "
-    "low array<double>, close array<double>, volume array<double>"
-)
-_VALUE_COLS = ["open", "high", "low", "close", "volume"]
-
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -46,49 +31,20 @@ def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> St
 # ---------------------------------------------------------------------------
 
 
-def _day_bar(minutes: pd.DataFrame) -> dict:
-    m = minutes.sort_values("ts")
-    opens = m["open"].dropna()
-    closes = m["close"].dropna()
-    return {
-        "open": float(opens.iloc[0]) if len(opens) else None,
-        "high": float(m["high"].max()) if m["high"].notna().any() else None,
-        "low": float(m["low"].min()) if m["low"].notna().any() else None,
-        "close": float(closes.iloc[-1]) if len(closes) else None,
-        "volume": float(m["volume"].sum(skipna=True)),
-    }
-
-
-def _update_live_bar(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    symbol, day = key
-    parts = [b[["timestamp", "seq", *_VALUE_COLS]].rename(columns={"timestamp": "ts"}) for b in batches]
-    if state.exists:
-        ts, seq, o, h, lo, c, v = state.get
-        parts.insert(0, pd.DataFrame({"ts": ts, "seq": seq, "open": o, "high": h, "low": lo, "close": c, "volume": v}))
-    minutes = pd.concat(parts, ignore_index=True)
-    minutes = minutes.sort_values(["ts", "seq"]).drop_duplicates("ts", keep="last")
-    state.update(tuple(
-        [minutes["ts"].astype("int64").tolist(), minutes["seq"].astype("int64").tolist()]
-        + [[None if pd.isna(x) else float(x) for x in minutes[c]] for c in _VALUE_COLS]
-    ))
-    bar = _day_bar(minutes)
-    yield pd.DataFrame([{"symbol": symbol, "time": pd.Timestamp(day), **bar}])
-
-
-def live_daily_bars(minute_stream: DataFrame, offset_seconds: int = EXCHANGE_UTC_OFFSET) -> DataFrame:
-    """Streaming daily bars: per (symbol, local day) the bar of the latest delivery of each minute.
-
-    State per key is that day's minutes (at most one entry per minute), kept
-    without a timeout, so late rows of any age still apply.  Emits the updated
-    bar of every key a micro-batch touches.
+def day_bars(minutes: DataFrame) -> DataFrame:
+    """Daily bars of minutes ``(symbol, day, timestamp, open..volume)``, one per minute, without filling gaps.
+
+    A day whose minutes carry no price keeps null prices; its volume is 0 if no minute has any.
     """
-    ship_library(minute_stream.sparkSession)
-    t = local_time("timestamp", offset_seconds)
-    rows = clean_prices(minute_stream.where(F.col("timestamp").isNotNull())).withColumn(
-        "_day", F.to_date(t).cast("timestamp_ntz")
-    )
-    return rows.groupBy("symbol", "_day").applyInPandasWithState(
-        _update_live_bar, LIVE_BAR_SCHEMA, LIVE_STATE_SCHEMA, "update", "NoTimeout"
+    def priced(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.col("timestamp"))
+
+    return minutes.groupBy("symbol", F.col("day").cast("timestamp_ntz").alias("time")).agg(
+        F.min_by("open", priced("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", priced("close")).alias("close"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
     )
 
 
@@ -96,10 +52,29 @@ def _day_partition() -> Column:
     return F.date_format("time", "yyyyMMdd")
 
 
-def stream_live_bars(minute_stream: DataFrame, checkpoint: str, target: str, available_now: bool = True) -> StreamingQuery:
-    sink = KeyedTableSink(target, ["symbol", "time"], partition_col="part_day", partition_expr=_day_partition())
-    writer = live_daily_bars(minute_stream).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now)
+def stream_live_bars(minute_stream: DataFrame, checkpoint: str, target: str, minutes: str,
+                     offset_seconds: int = EXCHANGE_UTC_OFFSET, available_now: bool = True) -> StreamingQuery:
+    """Keep the daily bar of every (symbol, local day) current from arriving minutes.
+
+    The latest delivery of each minute is stored in the table ``minutes``, by
+    day.  A batch then aggregates again only the symbol-days that it touches, so
+    rows of any age still apply and nothing is kept in memory between batches.
+    """
+    stored = KeyedTableSink(minutes, ["symbol", "timestamp"], order_col="seq", partition_col="day",
+                            partition_expr=F.to_date(local_time("timestamp", offset_seconds)))
+    bars = KeyedTableSink(target, ["symbol", "time"], partition_col="part_day", partition_expr=_day_partition())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = clean_prices(batch.where(F.col("timestamp").isNotNull()))
+        rows = stored.merge(rows.select("symbol", "timestamp", "seq", "open", "high", "low", "close", "volume"), batch_id)
+        touched = rows.select("symbol", "day").distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        if days:
+            current = batch.sparkSession.read.schema(rows.schema).parquet(minutes).where(F.col("day").isin(days))
+            same = current["symbol"].eqNullSafe(touched["symbol"]) & (current["day"] == touched["day"])
+            bars.merge(day_bars(current.join(touched, same, "left_semi")), batch_id)
+
+    return _start(minute_stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -125,15 +100,10 @@ def stream_state_merge(state_stream: DataFrame, checkpoint: str, target: str, av
 
 
 def conversion_rows(records: DataFrame) -> DataFrame:
-    """Conversion table rows of a batch of records (integer ids only), with the order month.
-
-    The order month partitions the table: an order's revisions stay in its
-    month, so a batch rewrites only the months it touches.
-    """
+    """Conversion table rows of a batch of records (integer ids only)."""
     keyed = records.withColumn("id", integer_id("adv_order_id")).where(F.col("id").isNotNull())
     return keyed.select(
-        "id", "network", "status", "sale_amount", first_payout().alias("payout"), "updated_at", "fetch_seq",
-        F.date_format("order_time", "yyyyMM").alias("order_month"),
+        "id", "network", "status", "sale_amount", first_payout().alias("payout"), "updated_at", "fetch_seq"
     )
 
 
@@ -145,7 +115,7 @@ def stream_upsert(record_stream: DataFrame, checkpoint: str, target: str, quaran
     exactly.  Records with a non-integer id go to ``quarantine``, one partition
     per micro-batch (rewritten whole when a batch replays).
     """
-    sink = KeyedTableSink(target, ["id"], order_col="fetch_seq", partition_col="order_month")
+    sink = KeyedTableSink(target, ["id"], order_col="fetch_seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bad = batch.withColumn("id", integer_id("adv_order_id")).where(F.col("id").isNull()).drop("id")
@@ -166,27 +136,27 @@ def stream_event_load(event_stream: DataFrame, checkpoint: str, target: str, rej
     as in the batch load: it is recorded in ``rejected`` and its rows are kept
     out of the table from then on, including rows stored earlier.
     """
-    sink = KeyedTableSink(target, ["symbol", "timestamp"], order_col="seq", partition_col="date")
+    sink = KeyedTableSink(target, ["symbol", "timestamp"], order_col="seq", partition_col="date",
+                          partition_expr=F.to_date(local_time("timestamp", offset_seconds)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newly = batch.where(F.col("timestamp").isNull()).select("symbol").distinct()
-        newly.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        newly.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(rejected)
-        from tradewind.sinks import fs
-
-        if fs.exists(spark, rejected):
-            bad = spark.read.schema("symbol string, batch_id bigint").parquet(rejected).select("symbol").distinct()
-        else:
-            bad = spark.createDataFrame([], "symbol string")
+        bad = spark.read.schema("symbol string, batch_id bigint").parquet(rejected)
         rows = (
             batch.where(F.col("timestamp").isNotNull())
-            .join(bad, "symbol", "left_anti")
-            .select("symbol", "timestamp", F.to_date(local_time("timestamp", offset_seconds)).alias("date"), "event", "seq")
+            .join(bad.select("symbol").distinct(), "symbol", "left_anti")
+            .select("symbol", "timestamp", "event", "seq")
         )
         sink.merge(rows, batch_id)
-        _drop_symbols(spark, target, bad)
+        # Only a symbol's first rejection can find rows of it in the table.
+        of_batch = F.col("batch_id") == batch_id
+        first = bad.where(of_batch).select("symbol").join(bad.where(~of_batch), "symbol", "left_anti")
+        if not first.isEmpty():
+            _drop_symbols(spark, target, first)
 
     writer = event_stream.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now)
