@@ -102,6 +102,11 @@ def decode_payout_pages(
     return _explode_records(b, keep, items, fields, {"has_next": has_next})
 
 
+def rejected_payout_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
+    """Pages without an array of records; an empty array is a page too."""
+    return pages.where(F.try_variant_get(_body(body_col), "$.data", "array<variant>").isNull()).drop(body_col)
+
+
 def decode_ad_pages(pages: DataFrame, fields: Sequence[tuple[str, str]], body_col: str = "body") -> DataFrame:
     """Ad-report envelopes -> rows plus the vendor's day total of spend; a non-object body has no rows."""
     b = pages.withColumn("_b", _body(body_col))
