@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time, nan_to_null
 from tradewind.functions.time import epoch_on_local_days, wall_before_day, wall_from_day
-from tradewind.operators import adjust, bars, contracts, studies
+from tradewind.operators import adjust, bars, contracts, indicators, studies
 from tradewind.plans.inputs import read_table
 
 PRICE_RESOLUTIONS = ("1m", "5m", "30m", "1d")
@@ -321,6 +321,16 @@ def run_adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
     return studies.adjustment_audit(read_table(spark, root, "daily_bars"), read_table(spark, root, "corporate_actions"))
 
 
+def run_price_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages and relative strength of every stock and day."""
+    return indicators.price_indicators(read_table(spark, root, "daily_bars"), read_table(spark, root, "corporate_actions"))
+
+
+def run_correlated_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stocks whose returns move most closely with each stock's own."""
+    return indicators.correlated_symbols(read_table(spark, root, "daily_bars"), read_table(spark, root, "corporate_actions"))
+
+
 def run_daily_live_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily bars against merged live states on the days the live states cover."""
     return adjust.reconcile_live_with_history(read_table(spark, root, "daily_bars"), read_table(spark, root, "bar_states"))
