@@ -35,7 +35,7 @@ def test_digest_shows_local_time_in_any_session_zone(spark):
 
 def test_rows_without_a_group_are_ranked_too(spark):
     df = spark.createDataFrame([("a", 2), ("a", 1), (None, 3), (None, 5)], "g string, v int")
-    got = ordered_positions(df, ["g"], [F.col("v").asc()], "v", position_col="p").select("g", "v", "p").collect()
+    got = ordered_positions(df, ["g"], [F.col("v").asc()], position_col="p").select("g", "v", "p").collect()
     assert {tuple(r) for r in got} == {("a", 1, 1), ("a", 2, 2), (None, 3, 1), (None, 5, 2)}
 
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tradewind.operators.ranking import ordered_positions
+from tradewind.operators.ranking import in_slices, ordered_positions
 
 
 def _rows():
@@ -28,7 +28,7 @@ def test_positions_and_running_sums_match_row_number(spark):
     for desc in (False, True):
         lead = F.col("lead").desc() if desc else F.col("lead").asc()
         order = [lead, F.col("amount").asc(), F.col("id").asc()]
-        got = ordered_positions(df, ["g"], order, "lead", lead_descending=desc, running=["amount"], slices=16)
+        got = ordered_positions(df, ["g"], order, running=["amount"], slices=16)
         w = Window.partitionBy("g").orderBy(*order)
         expected = df.withColumn("position", F.row_number().over(w)).withColumn(
             "running_amount", F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -40,3 +40,11 @@ def test_positions_and_running_sums_match_row_number(spark):
         for r in a:
             assert (r.position, r.running_amount) == e[(r.g, r.id)]
             assert r.group_rows == counts[r.g]
+
+
+def test_equal_leading_values_are_ranked_by_many_tasks(spark):
+    df = spark.range(4_000).select(F.lit("day").alias("g"), F.lit(0.0).alias("lead"), "id")
+    got = ordered_positions(df, ["g"], [F.col("lead").desc(), F.col("id").asc()], slices=8)
+    assert got.where("position != id + 1").isEmpty() and got.count() == 4_000
+    slices = in_slices(df, ["g", "lead", "id"], 8).groupBy("_slice").count().collect()
+    assert len(slices) == 8 and max(r["count"] for r in slices) < 1_500

@@ -108,13 +108,13 @@ def ranked_pages(selected_rows: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -
 
     Adds ``rank`` and ``page`` (both from 1), ``day_rows``, ``day_total`` and
     ``cum_money`` (exact decimal spend of the day and through this row).
-    Vendor ids break the last ties, so the order is deterministic.  Ranking
-    slices each day by spend quantiles, so a day holding most of the report
-    is still ranked by many tasks.
+    Vendor ids break the last ties, so the order is deterministic.  A day that
+    holds most of the report is still ranked by many tasks, also if most of its
+    rows have no spend.
     """
     staged = selected_rows.withColumn("_money", F.col("money").cast(MONEY))
     ranked = ordered_positions(
-        staged, ["date"], _rank_order(), "money", lead_descending=True, running=["_money"], position_col="rank"
+        staged, ["date"], _rank_order(), running=["_money"], position_col="rank"
     )
     return (
         ranked.withColumn("page", (F.floor((F.col("rank") - 1) / page_size) + 1).cast("bigint"))

@@ -1,15 +1,13 @@
 """Positions and running sums within groups that may be far too large for one task.
 
 ``row_number()`` over ``partitionBy(group)`` puts a whole group in one task.
-Here each group is first cut into slices by approximate quantiles of the
-leading sort key (a mergeable aggregate, so a hot group costs nothing extra to
-summarize).  Rows are ranked inside their ``(group, slice)`` by the full
-ordering, and a small per-slice table of counts and sums, prefix-summed per
-group, turns local ranks into global positions and local sums into running
-totals.  Slices are monotone in the leading key, so the global order equals
-the full ordering.  Rows tied on the leading key stay in one slice.  The
-slice bounds are checkpointed (a table of one row per group), so the slicing is
-the same wherever and whenever it is evaluated.
+Here all rows are first cut into slices of about equal size by the group and the
+full ordering (Spark's range partitioning), so neither a large group nor many
+rows with the same leading value end up in one slice.  Rows are ranked inside
+their ``(group, slice)``, and a small per-slice table of counts and sums,
+prefix-summed per group, turns local ranks into global positions and local sums
+into running totals.  The sliced rows are checkpointed, so every branch of the
+plan and every retried task sees the same slices.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tradewind.session import ensure_checkpoint_dir
 
-DEFAULT_SLICES = 64
-
 
 def _join_groups(rows: DataFrame, groups: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Join on group columns where NULL is a group like any other."""
@@ -31,39 +27,29 @@ def _join_groups(rows: DataFrame, groups: DataFrame, cols: Sequence[str]) -> Dat
     return rows.join(named, same).drop(*(f"_of_{c}" for c in cols))
 
 
+def in_slices(df: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
+    """Stored rows with the number of their ``_slice``: ranges of ``order`` of about equal size."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def ordered_positions(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
-    lead_col: str,
-    lead_descending: bool = False,
     running: Sequence[str] = (),
-    slices: int = DEFAULT_SLICES,
+    slices: int | None = None,
     position_col: str = "position",
 ) -> DataFrame:
     """Add a 1-based ``position_col`` per group following ``order``, and ``running_<c>`` sums.
 
-    ``order`` must start with ``lead_col`` (ascending, or descending when
-    ``lead_descending``) and should end with a unique tie-breaker.  Also adds
-    ``group_rows`` (the group's row count) and ``group_<c>`` totals for each
-    running column.
+    ``order`` should end with a unique tie-breaker.  Also adds ``group_rows``
+    (the group's row count) and ``group_<c>`` totals for each running column.
+    ``slices`` defaults to the session's number of shuffle partitions.
     """
     gcols = list(group_cols)
-    qs = [i / slices for i in range(1, slices)]
-    bounds = df.groupBy(*gcols).agg(F.percentile_approx(lead_col, qs, 10_000).alias("_bounds"))
-    # Approximate quantiles depend on the order in which partial sketches merge,
-    # so the (small) bounds table is materialized once: every branch of the plan
-    # and every retried task then cuts exactly the same slices.
-    ensure_checkpoint_dir(df.sparkSession)
-    bounds = bounds.checkpoint(eager=True)
-    v = F.col(lead_col)
-    if lead_descending:
-        # Descending order puts NULLs last, so they get the slice after all others.
-        slice_no = F.when(v.isNull(), F.lit(slices)).otherwise(F.size(F.filter("_bounds", lambda b: b > v)))
-    else:
-        slice_no = F.when(v.isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda b: b < v)))
-    # One row of bounds per group: small, and adaptive execution broadcasts it.
-    keyed = _join_groups(df, bounds, gcols).withColumn("_slice", slice_no).drop("_bounds")
+    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = in_slices(df, [*gcols, *order], slices)
 
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s_{c}") for c in running]
     per_slice = keyed.groupBy(*gcols, "_slice").agg(*aggs)

@@ -249,7 +249,7 @@ def replay_conversion_pages(
     restart resumes after it.  Returns the number of commits made.
     """
     paged = ordered_positions(
-        records.withColumn("_all", F.lit(1)), ["_all"], [F.col("fetch_seq").asc()], "fetch_seq", position_col="_p"
+        records.withColumn("_all", F.lit(1)), ["_all"], [F.col("fetch_seq").asc()], position_col="_p"
     ).withColumn("page", (F.floor((F.col("_p") - 1) / page_size) + 1).cast("bigint")).drop("_all", "_p", "group_rows")
     ensure_checkpoint_dir(spark)
     paged = paged.checkpoint(eager=True)
