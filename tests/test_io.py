@@ -62,6 +62,37 @@ def test_staging_round_trip_skips_failed_batches_and_stray_files(spark, data_roo
     assert back.exceptAll(expected.select(*back.columns)).count() == 0
 
 
+def _staged_batches(spark, n: int):
+    # made-up bars, one per symbol
+    prices = [f"1D AS {c}" for c in ("open", "high", "low", "close", "volume")]
+    return spark.range(n).selectExpr("id AS seq", "concat('S', id) AS symbol", "id AS timestamp", *prices, "DATE'2025-03-03' AS run_date")
+
+
+def test_listing_staged_batches_takes_few_tasks(spark, scratch_dir):
+    area = os.path.join(scratch_dir, "many-batches")
+    staging.write_staged(_staged_batches(spark, 60), area)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing of the staged batches")
+    try:
+        back = staging.read_staged(spark, area)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+    assert back.count() == 60
+
+
+def test_failed_staging_leaves_no_batch_marked_successful(spark, scratch_dir):
+    area = os.path.join(scratch_dir, "failed-staging")
+    good = _staged_batches(spark, 3)
+    staging.write_staged(good, area)
+    with pytest.raises(Exception, match="made-up failure"):
+        staging.write_staged(good.withColumn("close", F.when(F.col("seq") < 2, 1.0).otherwise(F.raise_error(F.lit("made-up failure")))), area)
+    assert staging.read_manifest(spark, area).count() == 0
+
+
 def test_expiry_keeps_recent_and_non_date_partitions(spark, scratch_dir):
     root = os.path.join(scratch_dir, "runs")
     for d in ("2025-03-20", "2025-03-24", "2025-03-28", "manifest"):
