@@ -56,3 +56,9 @@ def test_price_load_shuffles_minutes_once(spark, data_root):
 def test_repeated_deliveries_collapse_before_the_shuffle(spark, data_root):
     plan = _plan(mk.run_price_load_job(spark, str(data_root / "sf0.001")))
     assert "partial_max_by" in plan
+
+
+def test_gap_filling_sorts_only_deliveries(spark, data_root):
+    plan = _plan(mk.run_fill_gaps(spark, str(data_root / "sf0.001")))
+    assert "Union" not in plan
+    assert len(re.findall(r"Sort \[symbol#\d+ ASC", plan)) == 1
