@@ -62,3 +62,10 @@ def test_gap_filling_sorts_only_deliveries(spark, data_root):
     plan = _plan(mk.run_fill_gaps(spark, str(data_root / "sf0.001")))
     assert "Union" not in plan
     assert len(re.findall(r"Sort \[symbol#\d+ ASC", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["resample_many", "load_summary"])
+def test_minutes_of_the_base_width_are_not_aggregated(spark, data_root, name):
+    plan = JOBS[name](spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    widths = re.findall(r"explode\((\[\[.*?\]\])\)", plan)
+    assert widths and not any("[1m," in w for w in widths), widths
