@@ -69,3 +69,10 @@ def test_minutes_of_the_base_width_are_not_aggregated(spark, data_root, name):
     plan = JOBS[name](spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     widths = re.findall(r"explode\((\[\[.*?\]\])\)", plan)
     assert widths and not any("[1m," in w for w in widths), widths
+
+
+def test_written_price_tables_take_minutes_as_they_are(spark, data_root):
+    root = str(data_root / "sf0.001")
+    tables = mk.price_tables(mk._minute_bars(spark, root), mk._listings(spark, root))
+    widths = re.findall(r"explode\((\[\[.*?\]\])\)", tables._jdf.queryExecution().optimizedPlan().toString())
+    assert widths and not any("[1m," in w for w in widths), widths
