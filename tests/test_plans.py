@@ -76,3 +76,9 @@ def test_written_price_tables_take_minutes_as_they_are(spark, data_root):
     tables = mk.price_tables(mk._minute_bars(spark, root), mk._listings(spark, root))
     widths = re.findall(r"explode\((\[\[.*?\]\])\)", tables._jdf.queryExecution().optimizedPlan().toString())
     assert widths and not any("[1m," in w for w in widths), widths
+
+
+def test_minutes_are_dealt_out_by_batch_before_they_are_held_in_memory(spark, data_root):
+    plan = _plan(mk.run_load_summary(spark, str(data_root / "sf0.001")))
+    gates = re.findall(r"(\w+Join) \[symbol#\d+, run_date#\d+\], \[symbol#\d+, run_date#\d+\], LeftAnti", plan)
+    assert gates and set(gates) == {"ShuffledHashJoin"}, gates
