@@ -71,10 +71,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
     key = _key_for(docs)
-    rows = numbered(docs, key)
-    mixed = mixing.mix_sources(rows, key, draw_by="doc_id").where("plays != 1").select(F.col("doc_id").alias(key), F.col("plays").alias("times"))
-    listed = rows.select(key, F.struct(*docs.columns).alias("row")).join(stored(mixed, "plays"), key, "left")
-    return listed.select(F.explode(F.array_repeat("row", F.coalesce("times", F.lit(1)))).alias("row")).select("row.*")
+    return mixing.repeat_documents(numbered(docs, key), key, draw_by="doc_id").drop(key)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

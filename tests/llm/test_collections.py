@@ -1,10 +1,11 @@
 """Operators over whole collections of documents against brute force."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tradewind.llm import exact_dedup, mixing
 
 SCHEMA = "doc_id long, text string, source string, digest string"
@@ -80,6 +81,30 @@ def test_mix_meets_its_targets(spark, monkeypatch, slot_rows):
     assert again == {(r.doc_id, r.taken) for r in rows}
 
 
+@pytest.mark.parametrize("slot_rows", [1_000, 7])
+def test_mixed_documents_are_repeated_as_often_as_the_mix_takes_them(spark, monkeypatch, slot_rows):
+    monkeypatch.setattr(mixing, "ROWS_PER_SLOT", slot_rows)
+    data = [(i, "w " * (i * 7 % 13), "hot" if i % 3 else f"s{i % 4}", "") for i in range(600)]
+    data += [(1000, "w " * 5, None, ""), (1001, None, "empty", ""), (1002, " ", None, "")]
+    docs = spark.createDataFrame(data, SCHEMA)
+    plays = {r.doc_id: r.plays for r in mixing.mix_sources(docs, seed=3).collect() if r.plays}
+    assert len(set(plays.values())) > 1
+    repeated = mixing.repeat_documents(docs, seed=3)
+    assert repeated.columns == docs.columns
+    assert Counter(tuple(r) for r in repeated.collect()) == {d: plays[d[0]] for d in data if d[0] in plays}
+
+
+def test_texts_are_not_shuffled_to_be_repeated(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a few words' AS text", "concat('s', id % 3) AS source")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        plan = corpus_pipeline.mix(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     no_words = spark.createDataFrame([(1, None, None, ""), (None, "", "a", "")], SCHEMA)

@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.batches import map_texts, runs_of, stored
@@ -212,16 +212,16 @@ def join_similar(
     signed = stored(map_texts(rows, "text", signatures, "node binary, keys array<long>, sketch binary"), "signatures")
     nodes = stored(
         signed.where("node IS NOT NULL").groupBy("node").agg(
-            F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")
+            F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch"), F.min("keys").alias("keys")
         ),
         "texts",
     )
 
-    # Texts that share a prefix in some tree; those alone with theirs go early.
-    keyed = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key")).distinct()
-    shared = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared-prefixes")
-    meeting = stored(keyed.join(shared.select("key"), "key"), "meetings")
-    sketched = meeting.join(nodes.select("node", "sketch"), "node")
+    # Texts that share a prefix in some tree; those alone with theirs go early, after one shuffle of all prefixes.
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    meeting = stored(keyed.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("members > 1"), "meetings")
+    shared = meeting.groupBy("key").agg(F.max("members").alias("members"))
+    sketched = meeting.drop("members").join(nodes.select("node", "sketch"), "node")
     units = _in_block_pairs(sketched, "key", shared, ["sketch"], 4 * BLOCK_TEXTS)
     lookalikes = units.mapInArrow(lambda b: _link_lookalikes(b, "key", threshold - SLACK), "a binary, b binary")
     families = connected_components(lookalikes)

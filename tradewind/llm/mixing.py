@@ -19,11 +19,12 @@ from tradewind.llm.batches import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PLAYS = 3
 ROWS_PER_SLOT = 1_000
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def target_words(sources: DataFrame, weights: Sequence[float], max_plays: int) -> DataFrame:
@@ -54,6 +55,10 @@ def target_words(sources: DataFrame, weights: Sequence[float], max_plays: int) -
     )
 
 
+def _slot(draw: Column, slots: int) -> Column:
+    return F.pmod(F.shiftrightunsigned(draw, 20), F.lit(slots))
+
+
 def mix_sources(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -74,6 +79,49 @@ def mix_sources(
     target by about its longest document.  The order depends only on ids (or the
     values of column ``draw_by``) and ``seed``: reruns agree.
     """
+    mixed, _ = _mixed(docs, doc_id, text, source, weights, max_plays, seed, draw_by)
+    return mixed.drop("draw", "slot")
+
+
+def repeat_documents(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    max_plays: int = MAX_PLAYS,
+    seed: int = 0,
+    draw_by: str | None = None,
+) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it.
+
+    Every row needs a ``doc_id`` of its own.  A source's documents are played in
+    order, so the last one of each round tells who takes part in it.  That is one
+    row per source, and the texts stay where they are however many there are.
+    """
+    mixed, slots = _mixed(docs, doc_id, text, source, weights, max_plays, seed, draw_by)
+    rounds = range(1, max_plays + 1)
+    place = F.struct("slot", "draw", "doc_id")
+    last = mixed.where("size > 0").groupBy(F.col("source").alias("name")).agg(
+        F.array(*[F.max(F.when(F.col("plays") >= r, place)) for r in rounds]).alias("last")
+    )
+    draw = F.xxhash64(F.lit(seed), F.col(draw_by or doc_id))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(source).alias("source"),
+        F.regexp_like(text, F.lit(WORD)).alias("has_words"),
+        F.struct(_slot(draw, slots).alias("slot"), draw.alias("draw"), F.col(doc_id).alias("doc_id")).alias("own"),
+    )
+    played = F.size(F.filter("last", lambda end: F.col("own") <= end))
+    times = F.when(F.col("has_words"), played).otherwise(1)
+    joined = rows.join(stored(last, "last-plays"), F.col("source").eqNullSafe(F.col("name")), "left")
+    return joined.select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*")
+
+
+def _mixed(
+    docs: DataFrame, doc_id: str, text: str, source: str, weights: Sequence[float], max_plays: int, seed: int, draw_by: str | None
+) -> tuple[DataFrame, int]:
+    """The rows of :func:`mix_sources` with their ``draw`` and ``slot``, and the number of slots."""
     sized = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),
@@ -88,7 +136,7 @@ def mix_sources(
 
     # Running sums by source: of slots of the shuffled order, then inside each slot.
     targets = target_words(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_plays)
-    slotted = sized.withColumn("slot", F.pmod(F.shiftrightunsigned("draw", 20), F.lit(slots)))
+    slotted = sized.withColumn("slot", _slot(F.col("draw"), slots))
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     of_slots = (
         slotted.groupBy("source", "slot")
@@ -101,7 +149,7 @@ def mix_sources(
     placed = stored(
         slotted.withColumn("inside", F.sum("size").over(inside))
         .join(of_slots, F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("at")))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("before") + F.col("inside")).alias("reached")),
+        .select("doc_id", "source", "size", "draw", "slot", "source_size", "target", (F.col("before") + F.col("inside")).alias("reached")),
         "mixing-order",
     )
 
@@ -132,7 +180,8 @@ def mix_sources(
         )
         last = over.agg(F.min("ends")).first()[0]
     taken = sum((ends(F.lit(p)) < last).cast("int") for p in range(1, max_plays + 1))
-    return placed.withColumn("plays", F.when(F.col("size") > 0, taken).otherwise(1)).select(
+    mixed = placed.withColumn("plays", F.when(F.col("size") > 0, taken).otherwise(1)).select(
         "doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "plays",
-        (F.col("size") * F.col("plays")).alias("taken"),
+        (F.col("size") * F.col("plays")).alias("taken"), "draw", "slot",
     )
+    return mixed, slots
