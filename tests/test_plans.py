@@ -82,3 +82,9 @@ def test_minutes_are_dealt_out_by_batch_before_they_are_held_in_memory(spark, da
     plan = _plan(mk.run_load_summary(spark, str(data_root / "sf0.001")))
     gates = re.findall(r"(\w+Join) \[symbol#\d+, run_date#\d+\], \[symbol#\d+, run_date#\d+\], LeftAnti", plan)
     assert gates and set(gates) == {"ShuffledHashJoin"}, gates
+
+
+def test_written_price_tables_deal_minutes_out_by_batch(spark, data_root):
+    root = str(data_root / "sf0.001")
+    plan = _plan(mk.price_tables(mk._minute_bars(spark, root), mk._listings(spark, root)))
+    assert re.search(r"ShuffledHashJoin \[symbol#\d+, run_date#\d+\]", plan)
