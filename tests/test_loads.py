@@ -194,3 +194,23 @@ def test_every_listed_symbol_is_requested(spark, data_root):
     assert {r.symbol for r in answers.collect()} == listed
     assert {r.symbol for r in answers.where("status = 'fetched'").collect()} <= archived
     assert {r.status for r in answers.where(~F.col("symbol").isin(*archived)).collect()} == {"failed"}
+
+
+def test_price_tables_are_loaded_in_small_shares_with_few_shuffle_partitions(spark, scratch_dir):
+    # Made-up prices: 600,000 seconds of one day.
+    rows = spark.range(600_000).select(
+        F.lit("1m").alias("resolution"),
+        F.concat(F.lit("S"), F.col("id") % 10).alias("symbol"),
+        F.timestamp_add("SECOND", F.floor(F.col("id") / 10).cast("int"), F.lit("2025-03-03").cast("timestamp_ntz")).alias("time"),
+        *[F.rand(i).alias(c) for i, c in enumerate((*bars.PRICE_COLS, "volume"))],
+    )
+    partitions, grown = spark.conf.get("spark.sql.shuffle.partitions"), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        written = loads.replace_price_tables(spark, rows.repartition("symbol", "time"), os.path.join(scratch_dir, "bars"), ["1m"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "bars"))
+    assert stored.count() == 600_000
+    assert written.rdd.getNumPartitions() > 1 and len(stored.inputFiles()) > 1
+    assert spark.conf.get(grown, None) is None

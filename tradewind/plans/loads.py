@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.session import ensure_checkpoint_dir
+from tradewind.session import checkpoint_in_shares, ensure_checkpoint_dir
 
 from tradewind.functions import EXCHANGE_UTC_OFFSET, local_time, money_text
 from tradewind.operators import bars, conversions, events
@@ -56,8 +56,7 @@ def _replace_slices_in(
     ``to_date(row_date)``.  Returns the checkpointed new rows, for summaries
     that should not recompute them.
     """
-    ensure_checkpoint_dir(spark)
-    frozen = new_rows if checkpointed else new_rows.checkpoint(eager=True)
+    frozen = new_rows if checkpointed else checkpoint_in_shares(new_rows)
     touched = [
         {c: str(r[c]) for c in partition_cols}
         for r in frozen.select(*partition_cols).union(
@@ -107,9 +106,8 @@ def replace_price_tables(
 
     Returns the rows written, from a checkpoint.
     """
-    ensure_checkpoint_dir(spark)
     # The slices and the tables both come from the checkpoint.
-    new = tables.withColumn("part", price_table_partition()).checkpoint(eager=True)
+    new = checkpoint_in_shares(tables.withColumn("part", price_table_partition()))
     slices = _price_slices(new.where(F.col("resolution") == resolutions[0]), resolutions)
     return _replace_slices_in(spark, tables_root, new, slices, ["resolution", "part"], PRICE_SCHEMA, checkpointed=True)
 
